@@ -26,13 +26,13 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (1, f"{v:.6g}")
+        return (1, f"{round(v, 6):.6f}")
     if isinstance(v, Decimal):
-        return (1, f"{float(v):.6g}")
+        return (1, f"{round(float(v), 6):.6f}")
     if isinstance(v, bool):
         return (1, str(v))
     if isinstance(v, int):
-        return (1, f"{float(v):.6g}") if abs(v) > 2**53 else (1, str(v))
+        return (1, f"{float(v):.6f}")
     if hasattr(v, "isoformat"):
         return (1, v.isoformat())
     if isinstance(v, (list, tuple)):
