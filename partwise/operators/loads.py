@@ -105,11 +105,18 @@ def create_table(spark: SparkSession, target: Target, schema: StructType | str)
         + (f"PARTITIONED BY ({partitioned}) " if target.keys else "")
         + f"LOCATION {_quote(target.location)}"
     )
-    if target.keys:
+    if target.keys and path_exists(spark, target.location):
         spark.catalog.recoverPartitions(target.name)
     return True
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a folder exists, on any Hadoop-compatible filesystem."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def register_partitions(spark: SparkSession, target: Target) -> None:
     """Attach partition folders already on storage to the catalog entry (T8)."""
     spark.catalog.recoverPartitions(target.name)

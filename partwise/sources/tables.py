@@ -24,14 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one table of ``data_dir`` as a stream of arriving Parquet files.
+def read_stream(
+    spark: SparkSession, folder: str, name: str, glob: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Read the Parquet files arriving in ``folder`` as a stream with ``name``'s schema.
 
-    The folder is watched and only files named like the table are taken, so a
-    landing folder can hold several tables side by side.
+    ``glob`` restricts which file names are taken (a landing folder may hold
+    several feeds); ``max_files`` caps the files per micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.option("pathGlobFilter", f"{name}*.parquet")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(folder)
