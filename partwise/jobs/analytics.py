@@ -98,3 +98,27 @@ def approx_partition_time_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return r.groupBy("target_table").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "target_table", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar rows for every month in which orders landed, ordered by day."""
+    from partwise.functions.calendar import calendar_dimension as build
+    from partwise.functions.keys import to_date_strict, valid_day_key
+
+    (orders,) = tables(spark, data_dir, "tb_pedidos")
+    days = orders.where(valid_day_key("anomesdia")).select(to_date_strict("anomesdia", "yyyyMMdd").alias("day"))
+    return build(days)
+
+
+# Each day of each month with valid order keys, with ISO week and weekday.
+CALENDAR_DIMENSION_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT date_trunc('month', strptime(anomesdia, '%Y%m%d')) AS s FROM ({_VALID_ORDERS})
+),
+d AS (
+  SELECT unnest(generate_series(s, s + INTERVAL 1 MONTH - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d FROM m
+)
+SELECT d AS data, strftime(d, '%Y%m%d') AS anomesdia, day(d) AS dia, week(d) AS semana_ano,
+       isodow(d) AS dia_semana, dayname(d) AS nome_dia, quarter(d) AS trimestre, year(d) AS ano, month(d) AS mes
+FROM d
+"""

@@ -203,13 +203,10 @@ def clear_partition(spark: SparkSession, target: Target, spec: dict[str, str]) -
     """
     if set(spec) != set(target.keys) or len(spec) != len(target.keys):
         raise ValueError(f"partition spec {sorted(spec)} does not match keys {list(target.keys)}")
-    data_cols = [c for c in spark.table(target.name).columns if c not in target.keys]
+    data_fields = [f for f in spark.table(target.name).schema.fields if f.name not in target.keys]
     part = ", ".join(f"`{k}` = {_quote(spec[k])}" for k in target.keys)
-    cols = ", ".join(f"`{c}`" for c in data_cols)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {_ident(target.name)} PARTITION ({part}) "
-        f"SELECT {cols} FROM {_ident(target.name)} WHERE false"
-    )
+    cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_fields)
+    spark.sql(f"INSERT OVERWRITE TABLE {_ident(target.name)} PARTITION ({part}) SELECT {cols} WHERE false")
 
 
 def overwrite_partition(

@@ -17,7 +17,7 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.operators.loads import Target, load_partitions
+from partwise.operators.loads import Target, create_table, load_partitions, path_exists, table_exists
 from partwise.plans.windows import window_keys
 
 
@@ -139,6 +139,25 @@ def run_load(
     return RunOutcome(execution_id, keys, results, manifest)
 
 
+def resume_load(
+    spark: SparkSession,
+    spec: JobSpec,
+    transform: Callable[[Sequence[str]], DataFrame],
+    schema,
+) -> RunOutcome:
+    """Restart a load that stopped midway so the target ends as if it had not.
+
+    Partitions already on storage are re-attached when the catalog entry was
+    lost, then the whole window is reloaded with one dynamic overwrite: every
+    window partition is replaced wholesale (finished ones with identical rows,
+    partial ones with complete rows) and window partitions without rows are
+    emptied. Running it again changes nothing.
+    """
+    if not table_exists(spark, spec.target.name) and path_exists(spark, spec.target.location):
+        create_table(spark, spec.target, schema)
+    return run_load(spark, spec, transform)
+
+
 def save_run(outcome: RunOutcome, history_dir: str) -> None:
     """Append the run's manifest and partition results to the history tables.
 
