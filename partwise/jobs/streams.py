@@ -26,7 +26,8 @@ def run_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "run_error_stream")
     stream = read_stream(spark, data_dir, "run_logs", glob="run_logs.parquet")
     S.error_stream(spark, stream, ws.path("events"), ws.path("counts"), ws.path("progress")).awaitTermination()
-    return spark.read.parquet(ws.path("counts")).select("target_table", "hour", "n_errors", "n_runs")
+    counts = spark.read.schema(S.ERROR_COUNTS_SCHEMA).parquet(ws.path("counts"))
+    return counts.select("target_table", "hour", "n_errors", "n_runs")
 
 
 # Error events per target table and hour, repeats once.
@@ -43,7 +44,7 @@ def orders_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "orders_stream")
     stream = read_stream(spark, data_dir, "tb_pedidos", glob="tb_pedidos.parquet")
     S.order_totals_stream(spark, stream, ws.path("orders"), ws.path("totals"), ws.path("progress")).awaitTermination()
-    return spark.read.parquet(ws.path("totals")).select(
+    return spark.read.schema(S.ORDER_TOTALS_SCHEMA).parquet(ws.path("totals")).select(
         F.to_date("order_day", "yyyyMMdd").alias("day"), "n_orders", "revenue"
     )
 

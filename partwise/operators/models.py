@@ -136,13 +136,14 @@ def failure_model(features: DataFrame) -> DataFrame:
 def time_model(features: DataFrame) -> DataFrame:
     """Predicted load seconds of each attempt, from a linear regression.
 
-    Trained on successful attempts with a recorded time, outside the
-    evaluation set; returns every attempt with ``elapsed_sec`` (observed),
+    Trained on every attempt with a recorded time (failed attempts also hold
+    a slot for their duration), outside the evaluation set; returns every
+    timed attempt with ``elapsed_sec`` (observed),
     ``predicted_sec`` and ``held_out``.
     """
     data = with_job_history(features).where(F.col("elapsed_sec").isNotNull()).withColumn("label", F.col("elapsed_sec"))
     reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0)
-    train = data.where(~F.col("held_out") & (F.col("status") == "Success"))
+    train = data.where(~F.col("held_out"))
     model = Pipeline(stages=[*_feature_stages(), reg]).fit(train)
     return model.transform(data).select(
         "execution_id", "job_id", "partition", "elapsed_sec", F.col("prediction").alias("predicted_sec"), "held_out"

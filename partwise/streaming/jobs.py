@@ -144,6 +144,8 @@ def error_stream(
 
 
 ORDER_IDS_SCHEMA = "pedido_id string, valor_total double, order_day string"
+ORDER_TOTALS_SCHEMA = "n_orders bigint, revenue double, order_day string"
+ERROR_COUNTS_SCHEMA = "target_table string, hour timestamp_ntz, n_errors bigint, n_runs bigint, event_day string"
 
 
 def order_totals_stream(
