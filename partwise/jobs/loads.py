@@ -357,3 +357,52 @@ def sql_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a user SQL template for key 20240310 with its date forms bound."""
     (orders,) = tables(spark, data_dir, "tb_pedidos")
     return run_template(spark, ORDERS_PER_CLIENT_TEMPLATE, "20240310", {"tb_pedidos": orders})
+
+
+def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily customer view and return the manifest it recorded, read back.
+
+    The manifest holds the run's parameters, transform text, target, counters
+    and each declared source with its newest partition at run time; it is
+    flattened here to one row with the sources as ``table=latest`` text.
+    """
+    from partwise.operators.runs import MANIFEST_SCHEMA
+
+    orders, billing, ships, clicks = tables(
+        spark, data_dir, "tb_pedidos", "tb_faturamento_cliente", "tb_logistica", "tb_clickstream"
+    )
+    ws = workspace(spark, "customer_view_manifest")
+    spec = JobSpec(
+        name="customer_view",
+        target=ws.target("customer_view", ("anomesdia",)),
+        key_style="anomesdia",
+        as_of=CUSTOMER_VIEW_AS_OF,
+        reprocess=True,
+        lookback=5,
+        transform_text=CUSTOMER_VIEW_TEXT,
+        sources=_VIEW_SOURCES,
+    )
+    latest = {
+        s.table: latest_key(df, s.key_names) for s, df in zip(_VIEW_SOURCES, (orders, billing, ships, clicks))
+    }
+    outcome = run_load(spark, spec, lambda keys: customer_view(orders, billing, ships, clicks, keys), latest)
+    save_run(outcome, ws.path("history"))
+    manifests = spark.read.schema(MANIFEST_SCHEMA + ", run_day string").json(ws.path("history") + "/manifests")
+    sources = F.array_join(
+        F.transform(
+            "lineage.upstream_sources", lambda s: F.concat(s["table"], F.lit("="), F.coalesce(s["latest_partition"], F.lit("")))
+        ),
+        ";",
+    )
+    return manifests.select(
+        "execution_id",
+        "job_name",
+        F.col("artifacts.target_table").alias("target_table"),
+        F.col("parameters")["as_of"].alias("as_of"),
+        F.col("parameters")["lookback"].alias("lookback"),
+        F.col("metrics.partitions_processed").alias("partitions_processed"),
+        F.col("metrics.success_count").alias("success_count"),
+        F.col("metrics.failed_count").alias("failed_count"),
+        F.col("lineage.sql_applied").alias("transform_text"),
+        sources.alias("sources"),
+    )

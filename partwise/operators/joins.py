@@ -36,9 +36,12 @@ def hot_keys(big: DataFrame, on: Sequence[str], partitions: int | None = None, m
     counts = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     per_task = max(math.ceil(total / max(parts, 1)), min_rows)
-    return counts.where(F.col("_n") > per_task).select(
+    hot = counts.where(F.col("_n") > per_task).select(
         *on, F.ceil(F.col("_n") / F.lit(per_task)).cast("int").alias(BUCKETS)
     )
+    # At most `parts` rows by construction: materialise them once as a literal
+    # table so both join sides reuse it without recounting the big side.
+    return spark.createDataFrame(hot.collect(), hot.schema)
 
 
 def skew_join(
@@ -57,9 +60,10 @@ def skew_join(
     columns); the hash is deterministic, so a retried task rebuilds the same
     buckets.
 
-    For a left join the hot keys are joined inner: a hot key has rows in
-    ``big`` by definition, so every ``small`` row with that key has a match
-    and the inner result equals the outer one.
+    An inner join is one join on the keys plus the salt (0 for cold keys).
+    A left join splits into two: hot keys are joined inner (a hot key has
+    rows in ``big`` by definition, so every ``small`` row with it has a match
+    and the inner result equals the outer one), cold keys plainly.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -74,6 +78,17 @@ def skew_join(
     hot_big = big_t.where(F.col(BUCKETS).isNotNull()).withColumn(
         SALT, F.pmod(F.xxhash64(*salt_cols), F.col(BUCKETS).cast("long")).cast("int")
     )
+    if how == "inner":
+        small_s = small_t.withColumn(
+            SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1))
+        ).drop(BUCKETS)
+        big_s = big_t.withColumn(
+            SALT,
+            F.when(F.col(BUCKETS).isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(*salt_cols), F.col(BUCKETS).cast("long")).cast("int")
+            ),
+        ).drop(BUCKETS)
+        return small_s.join(big_s, [*on, SALT], "inner").drop(SALT)
     hot_part = hot_small.drop(BUCKETS).join(hot_big.drop(BUCKETS), [*on, SALT], "inner").drop(SALT)
     cold_part = (
         small_t.where(F.col(BUCKETS).isNull())

@@ -10,7 +10,7 @@ split is stable across runs; every attempt is scored.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.functions.keys import parse_key
+from partwise.session import scratch_path
 
 CATEGORICAL = ("key_style", "mode", "placement")
 NUMERIC = (
@@ -101,6 +102,19 @@ def with_job_history(features: DataFrame) -> DataFrame:
     )
 
 
+def fit_and_store(pipeline: Pipeline, train: DataFrame, label: str) -> PipelineModel:
+    """Fit, save the model below the shared folder, and return the stored copy.
+
+    The stored model is the artifact a scheduler would load; scoring with it
+    also keeps the training summary (which references the session) out of
+    the tasks.
+    """
+    model = pipeline.fit(train)
+    path = scratch_path(train.sparkSession, f"model_{label}")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def _feature_stages() -> list:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
@@ -120,7 +134,7 @@ def failure_model(features: DataFrame) -> DataFrame:
     """
     data = with_job_history(features).withColumn("label", (F.col("status") == "Failed").cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*_feature_stages(), lr]).fit(data.where(~F.col("held_out")))
+    model = fit_and_store(Pipeline(stages=[*_feature_stages(), lr]), data.where(~F.col("held_out")), "failure")
     scored = model.transform(data)
     p_fail = F.get(vector_to_array("probability"), 1)
     return scored.select(
@@ -144,7 +158,7 @@ def time_model(features: DataFrame) -> DataFrame:
     data = with_job_history(features).where(F.col("elapsed_sec").isNotNull()).withColumn("label", F.col("elapsed_sec"))
     reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0)
     train = data.where(~F.col("held_out"))
-    model = Pipeline(stages=[*_feature_stages(), reg]).fit(train)
+    model = fit_and_store(Pipeline(stages=[*_feature_stages(), reg]), train, "load_time")
     return model.transform(data).select(
         "execution_id", "job_id", "partition", "elapsed_sec", F.col("prediction").alias("predicted_sec"), "held_out"
     )
