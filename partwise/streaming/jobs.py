@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from partwise.operators.history import ERROR_LEVELS
 from partwise.operators.ingest import RULES, split_valid
-from partwise.operators.loads import Target, create_table
+from partwise.operators.loads import Target, create_table, path_exists
 from partwise.sources.schemas import CLICKS
 
 
@@ -40,10 +40,10 @@ def _touched(df: DataFrame, keys: Sequence[str]) -> list[str]:
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
+    """Rows stored so far, or none before the first batch has written."""
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
