@@ -57,3 +57,23 @@ def partition_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions missing between each table's first and last registered partition."""
     (listing,) = tables(spark, data_dir, "partition_listing")
     return R.partition_gap_report(listing)
+
+
+# One row per distinct table, spec and key part, in plain SQL.
+PARTITION_INVENTORY_SQL = """
+WITH l AS (
+  SELECT DISTINCT lower(trim(table_name)) AS table_name, partition_spec, key_types FROM partition_listing
+),
+p AS (
+  SELECT table_name, partition_spec, key_types,
+         unnest(string_split(partition_spec, '/')) AS part,
+         unnest(range(1, len(string_split(partition_spec, '/')) + 1)) AS position
+  FROM l
+)
+SELECT table_name, partition_spec, CAST(position AS INTEGER) AS position,
+       min(split_part(part, '=', 1)) AS key_name,
+       min(CASE WHEN strpos(part, '=') > 0
+                THEN nullif(substr(part, strpos(part, '=') + 1), '__HIVE_DEFAULT_PARTITION__') END) AS key_value,
+       min(key_types[position]) AS key_type
+FROM p GROUP BY table_name, partition_spec, position
+"""

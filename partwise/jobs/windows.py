@@ -30,3 +30,46 @@ def job_window_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's window with its mode; null-key rows flag empty or invalid windows."""
     (jobs,) = tables(spark, data_dir, "job_specs")
     return W.job_window_plan(jobs)
+
+
+# The current partition of each auto-mode job in plain SQL.
+LOAD_WINDOW_SQL = """
+SELECT job_id,
+  CASE lower(trim(key_style))
+    WHEN 'anomesdia' THEN strftime(as_of - to_days(coalesce(lag, 0)), '%Y%m%d')
+    WHEN 'data' THEN strftime(as_of - to_days(coalesce(lag, 0)), '%Y-%m-%d')
+    WHEN 'anomes' THEN strftime(date_trunc('month', as_of) - to_months(coalesce(lag, 0)), '%Y%m')
+    WHEN 'ano' THEN strftime(date_trunc('year', as_of) - to_years(coalesce(lag, 0)), '%Y')
+  END AS partition_key
+FROM job_specs
+WHERE (start_key IS NULL AND end_key IS NULL) OR (start_key = '190001' AND end_key = '190001')
+"""
+
+
+# Every key of each auto-mode job's window, lookback included, in plain SQL.
+REPROCESS_WINDOW_SQL = """
+WITH j AS (
+  SELECT job_id, lower(trim(key_style)) AS s, coalesce(lag, 0) AS lg, coalesce(lookback, 0) AS lb,
+         coalesce(reprocess, false) AS rp, cutoff_day, as_of
+  FROM job_specs
+  WHERE (start_key IS NULL AND end_key IS NULL) OR (start_key = '190001' AND end_key = '190001')
+),
+e AS (
+  SELECT job_id, s,
+         CASE WHEN rp AND (cutoff_day IS NULL OR cutoff_day = day(as_of)) THEN greatest(lb, 0) ELSE 0 END AS n,
+         CASE s WHEN 'anomes' THEN date_trunc('month', as_of) - to_months(lg)
+                WHEN 'ano' THEN date_trunc('year', as_of) - to_years(lg)
+                ELSE as_of - to_days(lg) END AS end_d
+  FROM j
+),
+k AS (
+  SELECT job_id, s,
+         CASE s WHEN 'anomes' THEN end_d - to_months(i) WHEN 'ano' THEN end_d - to_years(i)
+                ELSE end_d - to_days(i) END AS d
+  FROM (SELECT job_id, s, end_d, unnest(range(0, n + 1)) AS i FROM e)
+)
+SELECT job_id,
+  CASE s WHEN 'anomesdia' THEN strftime(d, '%Y%m%d') WHEN 'data' THEN strftime(d, '%Y-%m-%d')
+         WHEN 'anomes' THEN strftime(d, '%Y%m') WHEN 'ano' THEN strftime(d, '%Y') END AS partition_key
+FROM k
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from partwise.jobs import analytics, history, ingest, keys, loads, streams
+from partwise.jobs import analytics, history, ingest, keys, loads, readiness, streams, windows
 from tests.oracle import assert_matches
 
 CASES = [
@@ -52,6 +52,9 @@ CASES = [
     (streams.clickstream_stream_ingest, ingest.CLICKSTREAM_INGEST_SQL),
     (streams.run_error_stream, streams.RUN_ERROR_STREAM_SQL),
     (streams.orders_stream_daily_totals, streams.ORDERS_STREAM_DAILY_TOTALS_SQL),
+    (windows.load_window, windows.LOAD_WINDOW_SQL),
+    (windows.reprocess_window, windows.REPROCESS_WINDOW_SQL),
+    (readiness.partition_inventory, readiness.PARTITION_INVENTORY_SQL),
 ]
 
 
