@@ -73,3 +73,33 @@ SELECT job_id,
          WHEN 'anomes' THEN strftime(d, '%Y%m') WHEN 'ano' THEN strftime(d, '%Y') END AS partition_key
 FROM k
 """
+
+
+# Every key between each explicit-range job's bounds, in plain SQL.
+RANGE_WINDOW_SQL = """
+WITH j AS (
+  SELECT job_id, lower(trim(key_style)) AS s,
+    CASE WHEN regexp_full_match(start_key, '\\d{8}') THEN try_strptime(start_key, '%Y%m%d')
+         WHEN regexp_full_match(start_key, '\\d{6}') THEN try_strptime(start_key, '%Y%m') END AS a,
+    CASE WHEN regexp_full_match(end_key, '\\d{8}') THEN try_strptime(end_key, '%Y%m%d')
+         WHEN regexp_full_match(end_key, '\\d{6}') THEN try_strptime(end_key, '%Y%m') END AS b
+  FROM job_specs
+  WHERE start_key IS NOT NULL AND end_key IS NOT NULL AND start_key <> '190001' AND end_key <> '190001'
+),
+t AS (
+  SELECT job_id, s,
+    CASE s WHEN 'anomes' THEN date_trunc('month', a) WHEN 'ano' THEN date_trunc('year', a) ELSE a END AS a,
+    CASE s WHEN 'anomes' THEN date_trunc('month', b) WHEN 'ano' THEN date_trunc('year', b) ELSE b END AS b
+  FROM j WHERE a IS NOT NULL AND b IS NOT NULL
+),
+k AS (
+  SELECT job_id, s,
+    unnest(generate_series(a, b, CASE s WHEN 'anomes' THEN INTERVAL 1 MONTH
+                                        WHEN 'ano' THEN INTERVAL 1 YEAR ELSE INTERVAL 1 DAY END)) AS d
+  FROM t WHERE a <= b
+)
+SELECT job_id,
+  CASE s WHEN 'anomesdia' THEN strftime(d, '%Y%m%d') WHEN 'data' THEN strftime(d, '%Y-%m-%d')
+         WHEN 'anomes' THEN strftime(d, '%Y%m') WHEN 'ano' THEN strftime(d, '%Y') END AS partition_key
+FROM k
+"""

@@ -54,6 +54,7 @@ CASES = [
     (streams.orders_stream_daily_totals, streams.ORDERS_STREAM_DAILY_TOTALS_SQL),
     (windows.load_window, windows.LOAD_WINDOW_SQL),
     (windows.reprocess_window, windows.REPROCESS_WINDOW_SQL),
+    (windows.range_window, windows.RANGE_WINDOW_SQL),
     (readiness.partition_inventory, readiness.PARTITION_INVENTORY_SQL),
 ]
 
@@ -65,8 +66,8 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 
 @pytest.mark.parametrize(
     "job,sql",
-    [CASES[0], CASES[2], (history.lineage_edges, history.LINEAGE_EDGES_SQL)],
-    ids=["customer_view_load", "customer_view_backfill", "lineage_edges"],
+    [CASES[0], CASES[2], (history.lineage_edges, history.LINEAGE_EDGES_SQL), (windows.range_window, windows.RANGE_WINDOW_SQL)],
+    ids=["customer_view_load", "customer_view_backfill", "lineage_edges", "range_window"],
 )
 def test_matches_sql_at_larger_scale(spark, mid_dir, job, sql):
     assert_matches(job(spark, mid_dir), mid_dir, sql)
