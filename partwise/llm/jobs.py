@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partwise.llm.near_copies import near_copy_groups
+from partwise.llm.repeats import remove_repeats
 from partwise.llm.tables import read_input
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal documents by two-word shingles: size, group and which document stays."""
     return near_copy_groups(read_input(spark, data_dir, "documents"), width=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document has."""
+    return remove_repeats(read_input(spark, data_dir, "documents"), length=50)
