@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from partwise.llm.decontaminate import benchmark_passages
 from partwise.llm.near_copies import near_copy_groups
 from partwise.llm.repeats import remove_repeats
 from partwise.llm.tables import read_input
@@ -17,3 +19,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier document has."""
     return remove_repeats(read_input(spark, data_dir, "documents"), length=50)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in ten-word windows of benchmark items, and which items these are."""
+    found = benchmark_passages(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"), width=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select(
+        "row.doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
