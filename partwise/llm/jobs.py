@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,14 @@ from partwise.llm.decontaminate import benchmark_passages
 from partwise.llm.near_copies import near_copy_groups
 from partwise.llm.repeats import remove_repeats
 from partwise.llm.tables import read_input
+from partwise.llm.token_counts import count_tokens
+from partwise.llm.token_files import read_token_files, write_token_files
+from partwise.session import scratch_path
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +38,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document in SentencePiece tokens, and whether it exceeds 4,096; starts with an empty cache."""
+    cache = scratch_path(spark, "token_counts")
+    return count_tokens(read_input(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), cache, limit=4096)
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and list place, length and checksum of each."""
+    folder = scratch_path(spark, "token_ids")
+    files = write_token_files(read_input(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder, end_id=2)
+    return read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
