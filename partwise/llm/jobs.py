@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.llm.decontaminate import benchmark_passages
+from partwise.llm.language import identify_languages, learn_languages
 from partwise.llm.near_copies import near_copy_groups
 from partwise.llm.repeats import remove_repeats
 from partwise.llm.tables import read_input
@@ -21,6 +22,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """A third of the documents, by checksum of the id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal documents by two-word shingles: size, group and which document stays."""
     return near_copy_groups(read_input(spark, data_dir, "documents"), width=2, percent=80)
@@ -52,3 +58,11 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     files = write_token_files(read_input(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder, end_id=2)
     return read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them."""
+    docs = read_input(spark, data_dir, "documents")
+    found = identify_languages(docs, learn_languages(docs.where(~held_out())))
+    return found.select("row.doc_id", "lang_pred", "score", "ambiguous").select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
