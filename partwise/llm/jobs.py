@@ -14,6 +14,7 @@ from partwise.llm.repeats import remove_repeats
 from partwise.llm.tables import read_input
 from partwise.llm.token_counts import count_tokens
 from partwise.llm.token_files import read_token_files, write_token_files
+from partwise.llm.toxicity import learn_toxicity, score_toxicity
 from partwise.session import scratch_path
 
 
@@ -66,3 +67,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = identify_languages(docs, learn_languages(docs.where(~held_out())))
     return found.select("row.doc_id", "lang_pred", "score", "ambiguous").select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of two thirds of them."""
+    docs = read_input(spark, data_dir, "documents")
+    model = learn_toxicity(docs.select("doc_id", "text"), read_input(spark, data_dir, "labels").where(~held_out()))
+    found = score_toxicity(docs.select("doc_id", "text"), model).select("row.doc_id", "score", "n_terms")
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_terms")
