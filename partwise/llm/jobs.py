@@ -14,7 +14,9 @@ from partwise.llm.repeats import remove_repeats
 from partwise.llm.tables import read_input
 from partwise.llm.token_counts import count_tokens
 from partwise.llm.token_files import read_token_files, write_token_files
+from partwise.llm.top_products import scaled, top_products
 from partwise.llm.toxicity import learn_toxicity, score_toxicity
+from partwise.llm.unigram import decode_pieces, encode_pieces, load_model
 from partwise.session import scratch_path
 
 
@@ -75,3 +77,16 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_toxicity(docs.select("doc_id", "text"), read_input(spark, data_dir, "labels").where(~held_out()))
     found = score_toxicity(docs.select("doc_id", "text"), model).select("row.doc_id", "score", "n_terms")
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_terms")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram pieces of each document, and whether decoding them gives back its text."""
+    model = load_model(tokenizer_file("piece_bpe_32k.model"))
+    found = decode_pieces(encode_pieces(read_input(spark, data_dir, "documents").select("doc_id", "text"), model), model)
+    return found.select("row.doc_id", "ids", F.size("ids").alias("n_tokens"), (F.coalesce("row.text", F.lit("")) == F.col("decoded")).alias("restored"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others, exactly."""
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", scaled(F.col("embedding")).alias("vector"))
+    return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)

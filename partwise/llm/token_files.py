@@ -24,68 +24,28 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from partwise.llm.parts import PartEncoder
 from partwise.llm.tables import stored
-from partwise.llm.words import prefix_hash, span_hash, text_slices
+from partwise.llm.words import text_slices
 
 #: Bytes of text in a file, about.
 FILE_BYTES = 16 << 20
-#: Distinct words of which a worker remembers the ids.
-REMEMBERED = 500_000
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ENTRY, _FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 
 
-class WordEncoder:
-    """Encodes many texts by asking a byte-level BPE tokenizer for each distinct word once.
-
-    Such a tokenizer never joins what stands before a blank with a word after it,
-    so the ids of a text are those of its parts in turn, each with its blank.
-    """
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str) -> PartEncoder:
+    from tokenizers import Tokenizer
 
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number: dict[int, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a buffer, and where each text's ids begin and end."""
-        if len(self.number) > REMEMBERED:
-            self._forget()
-        blank = data == 32
-        cut = np.zeros(len(data) + 1, bool)
-        # white space of one byte; a longer kind only makes a part longer
-        cut[1:-1] = blank[1:] & (np.r_[data[2:], 32] > 32) & (np.r_[data[2:], 32] < 128)
-        cut[offsets] = True
-        edges = np.flatnonzero(cut)
-        starts, ends = edges[:-1], edges[1:]
-        distinct, first, which = np.unique(span_hash(prefix_hash(data), starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.number]
-        if new:
-            raw = data.tobytes()
-            parts = [raw[starts[j] : ends[j]].decode() for j in first[new].tolist()]
-            found = [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
-            for i in new:
-                self.number[keys[i]] = len(self.number)
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
-        number = np.array([self.number[k] for k in keys], np.int64)[which.ravel()]
-        begin, count = self.ends[number], self.ends[number + 1] - self.ends[number]
-        total = np.r_[0, np.cumsum(count)]
-        ids = self.ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, offsets)]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
+    tokenizer = Tokenizer.from_str(definition)
 
+    def encode(parts: list[bytes]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch([p.decode() for p in parts], add_special_tokens=False)]
 
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+    return PartEncoder(encode)
 
 
 def pack_documents(documents: Iterable[tuple[int, bytes]]) -> bytes:
