@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.llm.decontaminate import benchmark_passages
+from partwise.llm.html_text import learn_layouts, main_text
 from partwise.llm.language import identify_languages, learn_languages
 from partwise.llm.near_copies import near_copy_groups
 from partwise.llm.repeats import remove_repeats
@@ -37,7 +38,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier document has."""
-    return remove_repeats(read_input(spark, data_dir, "documents"), length=50)
+    found = remove_repeats(read_input(spark, data_dir, "documents").select("doc_id", "text"), length=50)
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +92,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others, exactly."""
     vectors = read_input(spark, data_dir, "embeddings").select("vec_id", scaled(F.col("embedding")).alias("vector"))
     return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, by a network trained on some of them."""
+    pages = read_input(spark, data_dir, "pages")
+    return main_text(pages, learn_layouts(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

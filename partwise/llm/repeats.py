@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from partwise.llm.tables import stored
 from partwise.llm.words import mix, powers, prefix_hash, span_hash, text_slices
@@ -220,8 +221,7 @@ def _compare_suffixes(length: int, buckets: int, room: int):
     return run
 
 
-_RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                     ("kept_sha256", pa.string()), ("spans", pa.list_(pa.int64())), ("kept", pa.binary())])
+_RESULT = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("spans", pa.list_(pa.int64())), ("kept", pa.string())]
 
 
 def _cut(with_text: bool):
@@ -241,8 +241,9 @@ def _cut(with_text: bool):
             begin, reach = begin[new], reach[np.r_[new[1:], b - a].astype(int) - 1] if b > a else reach
             cuts = np.stack([begin, reach], 1).ravel().tolist()
             kept = b"".join(text[i:j] for i, j in zip([0, *cuts[1::2]], [*cuts[::2], len(text)]))
-            rows.append((doc, len(text), len(text) - len(kept), len(begin), hashlib.sha256(kept).hexdigest(), cuts, kept if with_text else None))
-        return pa.table(dict(zip(_RESULT.names, map(list, zip(*rows)))) if rows else {n: [] for n in _RESULT.names}, schema=_RESULT)
+            rows.append((len(text), len(text) - len(kept), len(begin), hashlib.sha256(kept).hexdigest(), cuts, kept.decode("utf-8", "ignore") if with_text else None))
+        columns = zip(*rows) if rows else [()] * len(_RESULT)
+        return pa.table([texts.column("row"), *(pa.array(x, kind) for x, (_, kind) in zip(columns, _RESULT))], ["row", *(n for n, _ in _RESULT)])
 
     return run
 
@@ -250,24 +251,27 @@ def _cut(with_text: bool):
 def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = False) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts in a document with a smaller doc_id.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. Texts are compared
-    as UTF-8 bytes as they came in, and no string crosses documents. Returns a
-    row for each document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``,
-    the removed runs ``spans`` (first byte and end of each in turn) and, with
-    ``with_text``, the remaining bytes ``kept``, else null.
+    Texts are compared as UTF-8 bytes as they came in, and no string crosses
+    documents. Returns for every row ``row`` (its columns but ``text``), ``n_bytes,
+    n_removed, n_spans``, the checksum ``kept_sha256`` of what is left, the removed
+    runs ``spans`` (first byte and end of each in turn) and, with ``with_text``, the
+    remaining text ``kept``, without characters that were cut in two.
 
-    A null text counts as empty. Rows without a doc_id have no place in the order
-    and are left out. Rows that repeat a doc_id count as one document: what is cut
+    A null text counts as empty. Rows without a doc_id have no place in the order,
+    so nothing is cut from them or because of them. Rows that repeat a doc_id count as one document: what is cut
     from one of them is cut from all. ``length`` must be 40 to 127.
     """
     if not 2 * TRIGGER <= length <= 127:
         raise ValueError(f"length must be 40 to 127, not {length}")
     room = 2 * length - TRIGGER
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    nameless = (1 << 63) - 1
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(nameless))
+    row = F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row")
+    texts = docs.select(doc_id.alias("doc_id"), F.col("text").cast("string").alias("text"), row)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES * 2 + 1
     packed = f"bucket long, {PACKED}"
-    parse = texts.mapInArrow(_parse(length, buckets), packed)
+    parse = texts.where(F.col("doc_id") != nameless).select("doc_id", "text").mapInArrow(_parse(length, buckets), packed)
     places = stored(parse.groupBy("bucket").applyInArrow(_compare_phrases(buckets), packed), "repeat_places")
 
     # both joins below read one shuffle of the texts
@@ -276,5 +280,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = False) -
     entries = grouped.cogroup(asked).applyInArrow(_dictionary(buckets, room), packed)
     partial = entries.groupBy("bucket").applyInArrow(_compare_suffixes(length, buckets, room), packed)
     every = places.where("triggers is null").union(partial).groupBy("bucket")
-    return grouped.cogroup(every).applyInArrow(
-        _cut(with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>, kept binary")
+    kinds = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>, kept string"
+    return grouped.cogroup(every).applyInArrow(_cut(with_text), StructType([texts.schema["row"], *StructType.fromDDL(kinds)]))
