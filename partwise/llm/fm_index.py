@@ -16,6 +16,8 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     Only suffixes that are still tied are sorted again.
     """
     n = len(symbols)
+    if not n:
+        return np.zeros(0, np.int64)
     bits = max(int(symbols.max(initial=0)).bit_length(), 1)
     known = max(62 // (bits + 1), 1)
     keys = np.zeros(n, np.int64)

@@ -17,11 +17,20 @@ from partwise.llm.words import prefix_hash, span_hash
 REMEMBERED = 500_000
 
 
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+
+
 class PartEncoder:
-    """Turns texts into ids with ``encode``, which takes parts as bytes and returns the ids of each."""
+    """Turns texts into ids with ``encode``, which takes parts as bytes and returns their ids in turn and the number for each.
+
+    A part begins at a single blank before a visible ASCII character, and with any
+    of ``blanks`` in its place. Where the tokenizer never joins them, it also begins
+    at any of ``signs`` after an ASCII letter.
+    """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[np.ndarray]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], blanks: bytes = b" ", signs: bytes = b"") -> None:
         self._encode = encode
+        self._blank, self._sign = np.isin(np.arange(256), list(blanks)), np.isin(np.arange(256), list(signs))
         self._forget()
 
     def _forget(self) -> None:
@@ -32,9 +41,9 @@ class PartEncoder:
         """Ids of all texts in a buffer, and the places where each text's ids begin, with a last one for the end."""
         if len(self._number) > REMEMBERED:
             self._forget()
-        # a part begins at a single blank before a visible ASCII character
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == 32) & (data[:-2] != 32) & (data[2:] > 32) & (data[2:] < 127)
+        cut[1:-2] = self._blank[data[1:-1]] & (data[:-2] > 32) & (data[2:] > 32) & (data[2:] < 127)
+        cut[1:-1] |= self._sign[data[1:]] & _LETTER[data[:-1]]
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
@@ -43,11 +52,10 @@ class PartEncoder:
         new = [i for i, k in enumerate(keys) if k not in self._number]
         if new:
             raw = data.tobytes()
-            found = self._encode([raw[starts[j] : ends[j]] for j in first[new].tolist()])
-            for i in new:
-                self._number[keys[i]] = len(self._number)
-            self._ids = np.concatenate([self._ids, *found]).astype(np.uint32, copy=False)
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in found])])
+            found, counts = self._encode([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            self._number.update(zip([keys[i] for i in new], range(len(self._number), len(self._number) + len(new))))
+            self._ids = np.concatenate([self._ids, found.astype(np.uint32)])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
         number = np.array([self._number[k] for k in keys], np.int64)[which.ravel()]
         begin, count = self._ends[number], self._ends[number + 1] - self._ends[number]
         total = np.r_[0, np.cumsum(count)]

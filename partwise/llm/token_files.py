@@ -42,10 +42,19 @@ def _encoder(definition: str) -> PartEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
     tokenizer = Tokenizer.from_str(definition)
 
-    def encode(parts: list[bytes]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch([p.decode() for p in parts], add_special_tokens=False)]
-
-    return PartEncoder(encode)
+    def encode(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [p.decode() for p in parts]
+        # a blank and letters stay one word in any company, so these are encoded as one text
+        plain = [i for i, t in enumerate(texts) if t[0] == " " and t[1:].isalpha()]
+        rest = sorted(set(range(len(texts))).difference(plain))
+        together = tokenizer.encode("".join(texts[i] for i in plain), add_special_tokens=False)
+        alone = [e.ids for e in tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)]
+        owner = np.r_[np.array(plain, np.int64)[np.array(together.word_ids, np.int64)], np.repeat(np.array(rest, np.int64), [len(x) for x in alone])]
+        ids = np.array([*together.ids, *(i for x in alone for i in x)], np.uint32)
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(parts))
+
+    # the split pattern parts letters from signs; "|" is left out, as it belongs to special tokens
+    return PartEncoder(encode, blanks=b" \n", signs=b".,;:!?()\"'-")
 
 
 def pack_documents(documents: Iterable[tuple[int, bytes]]) -> bytes:

@@ -85,8 +85,8 @@ class UnigramModel:
     bytes_from: int
     trie: Trie
 
-    def segment(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of the most likely pieces of each word."""
+    def segment(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the most likely pieces of all words in turn, and the number for each word."""
         data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([len(w) for w in words])
         starts = ends - [len(w) for w in words]
@@ -129,10 +129,10 @@ class UnigramModel:
             more = inner[edge]
             which, at = which[more], source[edge][more] - 1
         if not steps:
-            return [np.zeros(0, np.uint32)] * len(words)
+            return np.zeros(0, np.uint32), np.zeros(len(words), np.int64)
         owner, found = (np.concatenate(x)[::-1] for x in zip(*steps))
         order = np.argsort(owner, kind="stable")
-        return np.split(found[order].astype(np.uint32), np.cumsum(np.bincount(owner, minlength=len(words)))[:-1])
+        return found[order].astype(np.uint32), np.bincount(owner, minlength=len(words))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of a list of ids, without the blank that encoding puts before it."""
