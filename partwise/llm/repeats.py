@@ -36,8 +36,8 @@ from partwise.llm.words import mix, powers, prefix_hash, span_hash, text_slices
 TRIGGER = 20
 #: Bytes of text whose places share a bucket, and whose phrases are gathered before they are sent.
 BUCKET_BYTES = 8 << 20
-#: Longest piece of one text that is parsed at once.
-PIECE = 4 << 20
+#: Bytes of texts that are parsed together, and of the longest piece of one text.
+TOGETHER, PIECE = 1 << 19, 4 << 20
 
 #: Arrays of places, packed: document, first byte, bytes; for phrases also trigger and phrase hash or the bytes.
 PACKED = "docs binary, starts binary, sizes binary, triggers binary, phrases binary"
@@ -127,11 +127,12 @@ def _parse(length: int, buckets: int):
         parts, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, data, offsets in text_slices(batch.column(1), 1 << 19):
-                for at in range(0, max(len(data), 1), PIECE):
-                    # a text longer than a piece is the only one in its slice; pieces overlap, so no string is lost
-                    piece = data[at : at + PIECE + length - 1]
-                    inner = offsets if len(offsets) > 2 else np.array([0, len(piece)])
+            for first, data, offsets in text_slices(batch.column(1), TOGETHER):
+                # a long text has a slice of its own; its pieces overlap, so no string is lost
+                several = len(offsets) > 2
+                for at in [0] if several else range(0, len(data), PIECE):
+                    piece = data if several else data[at : at + PIECE + length - 1]
+                    inner = offsets if several else np.array([0, len(piece)])
                     starts, sizes, triggers, phrases = phrases_of(piece, inner, length)
                     row = np.searchsorted(inner, starts, "right") - 1
                     parts.append((ids[first + row], starts - inner[row] + at, sizes, triggers, phrases))

@@ -35,6 +35,18 @@ _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ENTRY, _FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: visible ones for themselves, others from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+#: Signs that never share a token with a letter before them. "|" is left out, as it belongs to special tokens.
+_SIGNS = ".,;:!?()[]{}\"'-&$*%#=+/@~^_"
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(definition: str) -> PartEncoder:
     from tokenizers import Tokenizer
@@ -44,17 +56,13 @@ def _encoder(definition: str) -> PartEncoder:
 
     def encode(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [p.decode() for p in parts]
-        # a blank and letters stay one word in any company, so these are encoded as one text
-        plain = [i for i, t in enumerate(texts) if t[0] == " " and t[1:].isalpha()]
-        rest = sorted(set(range(len(texts))).difference(plain))
-        together = tokenizer.encode("".join(texts[i] for i in plain), add_special_tokens=False)
-        alone = [e.ids for e in tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)]
-        owner = np.r_[np.array(plain, np.int64)[np.array(together.word_ids, np.int64)], np.repeat(np.array(rest, np.int64), [len(x) for x in alone])]
-        ids = np.array([*together.ids, *(i for x in alone for i in x)], np.uint32)
-        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(parts))
-
-    # the split pattern parts letters from signs; "|" is left out, as it belongs to special tokens
-    return PartEncoder(encode, blanks=b" \n", signs=b".,;:!?()\"'-")
+        # a blank and letters are one word to the tokenizer, which its model can take without further analysis
+        plain = [t[t[0] == " " :].isalpha() for t in texts]
+        rest = iter(tokenizer.encode_batch([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
+        ids = [[x.id for x in tokenizer.model.tokenize(part.decode("latin-1").translate(_BYTE_LETTERS))] if p else next(rest).ids for part, p in zip(parts, plain)]
+        return np.fromiter((i for x in ids for i in x), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    return PartEncoder(encode, signs=_SIGNS.encode())
 
 
 def pack_documents(documents: Iterable[tuple[int, bytes]]) -> bytes:

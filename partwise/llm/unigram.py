@@ -190,7 +190,8 @@ def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
 def _decode(model: UnigramModel, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # few rows at a time, as their ids and texts are there more than once
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             ids = batch.column("ids").fill_null([])
             flat, at = ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().to_numpy())]
             texts = [model.decode(flat[a:b]).decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]

@@ -22,8 +22,9 @@ def plainly_cut(rows, length):
     return out
 
 
-@pytest.mark.parametrize("length, piece, bucket", [(50, repeats.PIECE, repeats.BUCKET_BYTES), (40, 700, 3000), (127, 5000, 1000)])
-def test_cut_bytes_equal_a_plain_search(made_docs, monkeypatch, length, piece, bucket):
+@pytest.mark.parametrize("length, together, piece, bucket", [(50, repeats.TOGETHER, repeats.PIECE, repeats.BUCKET_BYTES), (40, 1, 700, 3000), (127, 2000, 5000, 1000)])
+def test_cut_bytes_equal_a_plain_search(made_docs, monkeypatch, length, together, piece, bucket):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     monkeypatch.setattr(repeats, "PIECE", piece)
     monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket)
     found = repeats.remove_repeats(made_docs, length, with_text=True)
