@@ -21,6 +21,8 @@ each function documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,20 +70,6 @@ def parse_key(value: Column | str) -> Column:
     )
 
 
-def style_pattern(style: Column | str) -> Column:
-    """Pattern for a style column; unknown styles format as ``yyyy-MM-dd``."""
-    s = _col(style)
-    expr = None
-    for name, pattern in STYLE_PATTERNS.items():
-        expr = F.when(s == name, F.lit(pattern)) if expr is None else expr.when(s == name, F.lit(pattern))
-    return expr.otherwise(F.lit("yyyy-MM-dd"))
-
-
-def format_date(day: Column | str, style: str) -> Column:
-    """Format a date column in a fixed style."""
-    return F.date_format(_col(day), STYLE_PATTERNS.get(style, "yyyy-MM-dd"))
-
-
 def partition_key(value: Column | str, style: Column | str) -> Column:
     """Reformat a raw key in ``style``; values that do not parse pass through."""
     v = _col(value)
@@ -226,9 +214,9 @@ def lag_composite_key(spec: Column | str, lag: Column | int) -> Column:
         year.isNotNull(), F.lit(YEAR)
     )
     digits_ok = (
-        year.rlike(r"^\d{4}$")
-        & F.coalesce(month, F.lit("1")).rlike(r"^\d{1,2}$")
-        & F.coalesce(day, F.lit("1")).rlike(r"^\d{1,2}$")
+        year.rlike(r"^\d{4}\z")
+        & F.coalesce(month, F.lit("1")).rlike(r"^\d{1,2}\z")
+        & F.coalesce(day, F.lit("1")).rlike(r"^\d{1,2}\z")
     )
     base = F.when(
         digits_ok,
@@ -268,9 +256,9 @@ def spec_date(spec: Column | str) -> Column:
     month = _part_value(parts, ("month", "mes"))
     day = _part_value(parts, ("day", "dia"))
     composite_ok = (
-        year.rlike(r"^\d{4}$")
-        & F.coalesce(month, F.lit("1")).rlike(r"^\d{1,2}$")
-        & F.coalesce(day, F.lit("1")).rlike(r"^\d{1,2}$")
+        year.rlike(r"^\d{4}\z")
+        & F.coalesce(month, F.lit("1")).rlike(r"^\d{1,2}\z")
+        & F.coalesce(day, F.lit("1")).rlike(r"^\d{1,2}\z")
     )
     composite = F.when(
         composite_ok,
@@ -280,9 +268,9 @@ def spec_date(spec: Column | str) -> Column:
         ),
     )
     return (
-        F.when(full_day.isNotNull(), F.when(full_day.rlike(r"^\d{8}$"), to_date_strict(full_day, "yyyyMMdd")))
-        .when(iso_day.isNotNull(), F.when(iso_day.rlike(r"^\d{4}-\d{2}-\d{2}$"), to_date_strict(iso_day, "yyyy-MM-dd")))
-        .when(year_month.isNotNull(), F.when(year_month.rlike(r"^\d{6}$"), to_date_strict(year_month, "yyyyMM")))
+        F.when(full_day.isNotNull(), F.when(full_day.rlike(r"^\d{8}\z"), to_date_strict(full_day, "yyyyMMdd")))
+        .when(iso_day.isNotNull(), F.when(iso_day.rlike(r"^\d{4}-\d{2}-\d{2}\z"), to_date_strict(iso_day, "yyyy-MM-dd")))
+        .when(year_month.isNotNull(), F.when(year_month.rlike(r"^\d{6}\z"), to_date_strict(year_month, "yyyyMM")))
         .otherwise(composite)
     )
 
@@ -306,19 +294,19 @@ def spec_grain(spec: Column | str) -> Column:
 def valid_day_key(value: Column | str) -> Column:
     """``yyyyMMdd``: exactly eight digits forming a real date."""
     v = _col(value)
-    return F.coalesce(v.rlike(r"^\d{8}$") & to_date_strict(v, "yyyyMMdd").isNotNull(), F.lit(False))
+    return F.coalesce(v.rlike(r"^\d{8}\z") & to_date_strict(v, "yyyyMMdd").isNotNull(), F.lit(False))
 
 
 def valid_month_key(value: Column | str) -> Column:
     """``yyyyMM``: exactly six digits with month 01-12."""
     v = _col(value)
-    return F.coalesce(v.rlike(r"^\d{4}(0[1-9]|1[0-2])$"), F.lit(False))
+    return F.coalesce(v.rlike(r"^\d{4}(0[1-9]|1[0-2])\z"), F.lit(False))
 
 
 def valid_iso_day(value: Column | str) -> Column:
     """``yyyy-MM-dd``: 4-2-2 digits forming a real date."""
     v = _col(value)
-    return F.coalesce(v.rlike(r"^\d{4}-\d{2}-\d{2}$") & to_date_strict(v, "yyyy-MM-dd").isNotNull(), F.lit(False))
+    return F.coalesce(v.rlike(r"^\d{4}-\d{2}-\d{2}\z") & to_date_strict(v, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
 def ymd_date(year: Column | str, month: Column | str, day: Column | str, padded: bool) -> Column:
@@ -329,5 +317,19 @@ def ymd_date(year: Column | str, month: Column | str, day: Column | str, padded:
     """
     y, m, d = _col(year), _col(month), _col(day)
     width = r"\d{2}" if padded else r"\d{1,2}"
-    ok = y.rlike(r"^\d{4}$") & m.rlike(f"^{width}$") & d.rlike(f"^{width}$")
+    ok = y.rlike(r"^\d{4}\z") & m.rlike(rf"^{width}\z") & d.rlike(rf"^{width}\z")
     return F.when(ok, to_date_strict(F.concat_ws("-", y, m, d), "yyyy-M-d"))
+
+
+def key_date(names: Sequence[str]) -> Column:
+    """Date that a row's key columns stand for, or null when they are malformed.
+
+    ``names`` is one of the single-column styles or year, month and day columns,
+    which may be unpadded.
+    """
+    if len(names) == 3:
+        return ymd_date(*names, padded=False)
+    (name,) = names
+    rules = {"anomesdia": (valid_day_key, "yyyyMMdd"), "anomes": (valid_month_key, "yyyyMM"), "data": (valid_iso_day, "yyyy-MM-dd")}
+    valid, pattern = rules[name]
+    return F.when(valid(name), to_date_strict(name, pattern))

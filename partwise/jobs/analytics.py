@@ -40,7 +40,7 @@ s AS (SELECT DISTINCT pedido_id, CAST(strptime(data, '%Y-%m-%d') AS DATE) AS sd
       WHERE regexp_full_match(data, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(data, '%Y-%m-%d') IS NOT NULL),
 per AS (
   SELECT o.pedido_id, o.anomesdia,
-         coalesce(bool_or(s.sd = o.d), false) AS same, coalesce(bool_or(s.sd > o.d), false) AS later
+         coalesce(bool_or(s.sd = o.d), false) AS same, coalesce(min(s.sd) > o.d, false) AS later
   FROM o LEFT JOIN s ON s.pedido_id = o.pedido_id
   GROUP BY o.pedido_id, o.anomesdia, o.d
 )

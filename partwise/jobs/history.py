@@ -131,7 +131,7 @@ def recurring_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECURRING_ERRORS_SQL = """
-SELECT coalesce(nullif(regexp_extract(error_message, '([A-Z_]{3,}):', 1), ''), 'OTHER') AS error_code,
+SELECT coalesce(list_filter(regexp_extract_all(error_message, '([A-Z_]{3,}):', 1), lambda x: x <> 'FAILED')[1], 'OTHER') AS error_code,
        count(*) AS n_rows, count(DISTINCT execution_id) AS n_runs, count(DISTINCT job_id) AS n_jobs,
        min(execution_id) AS first_run, max(execution_id) AS last_run
 FROM (SELECT DISTINCT * FROM run_partition_results)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partwise.functions.keys import valid_day_key
 from partwise.jobs.common import day_keys, tables, workspace
 from partwise.operators import loads as L
 from partwise.operators.runs import JobSpec, SourceSpec, latest_key, run_load, save_run
 from partwise.operators.sqltemplate import run_template
 from partwise.operators.workloads import approved_sales, copy_days, customer_view
+from partwise.sources import read_table
 
 # Window of the daily customer view: run date 2024-03-10, reprocessing the five
 # days before it.
@@ -60,13 +62,9 @@ CUSTOMER_VIEW_BACKFILL_SQL = _customer_view_sql("20240101", "20240331")
 
 
 def _view_job(
-    spark: SparkSession,
-    data_dir: str,
-    label: str,
-    how: str = "inner",
-    start_key: str | None = None,
-    end_key: str | None = None,
-) -> DataFrame:
+    spark: SparkSession, data_dir: str, label: str, start_key: str | None = None, end_key: str | None = None
+) -> tuple[str, str]:
+    """Load the customer view for a window; returns the target's name and the run-history folder."""
     orders, billing, ships, clicks = tables(
         spark, data_dir, "tb_pedidos", "tb_faturamento_cliente", "tb_logistica", "tb_clickstream"
     )
@@ -83,15 +81,10 @@ def _view_job(
         transform_text=CUSTOMER_VIEW_TEXT,
         sources=_VIEW_SOURCES,
     )
-    latest = {
-        s.table: latest_key(df, s.key_names)
-        for s, df in zip(_VIEW_SOURCES, (orders, billing, ships, clicks))
-    }
-    outcome = run_load(
-        spark, spec, lambda keys: customer_view(orders, billing, ships, clicks, keys, how=how), latest
-    )
+    latest = {s.table: latest_key(df, s.key_names) for s, df in zip(_VIEW_SOURCES, (orders, billing, ships, clicks))}
+    outcome = run_load(spark, spec, lambda keys: customer_view(orders, billing, ships, clicks, keys), latest)
     save_run(outcome, ws.path("history"))
-    return spark.table(spec.target.name)
+    return spec.target.name, ws.path("history")
 
 
 def customer_view_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +93,7 @@ def customer_view_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Creates the target on first run, replaces only the six window partitions,
     records per-partition results and a run manifest, and returns the table.
     """
-    return _view_job(spark, data_dir, "customer_view")
+    return spark.table(_view_job(spark, data_dir, "customer_view")[0])
 
 
 def left_join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +106,7 @@ def left_join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_view_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer view rebuilt for every day of 2024-01-01 to 2024-03-31 in one backfill."""
-    return _view_job(spark, data_dir, "customer_view_backfill", start_key="20240101", end_key="20240331")
+    return spark.table(_view_job(spark, data_dir, "customer_view_backfill", start_key="20240101", end_key="20240331")[0])
 
 
 # Approved sales of 2024-03-05 to 2024-03-08, one row per distinct sale.
@@ -359,6 +352,34 @@ def sql_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_template(spark, ORDERS_PER_CLIENT_TEMPLATE, "20240310", {"tb_pedidos": orders})
 
 
+# One row for each day of the target key's month.
+CALENDAR_TEMPLATE = """
+SELECT data, date_format(data, 'yyyyMMdd') AS anomesdia, day(data) AS dia, weekofyear(data) AS semana_ano,
+       weekday(data) + 1 AS dia_semana, date_format(data, 'EEEE') AS nome_dia, quarter(data) AS trimestre,
+       year(data) AS ano, month(data) AS mes
+FROM (SELECT explode(sequence(trunc(to_date('{data}'), 'MM'), last_day(to_date('{data}')))) AS data)
+"""
+
+
+def calendar_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the calendar month by month, for the months that have orders.
+
+    The first run creates the table, each day in its own partition. Each later run
+    replaces the partition of its target key, the month's last day with orders,
+    with all days of that month.
+    """
+    (orders,) = tables(spark, data_dir, "tb_pedidos")
+    days = orders.where(valid_day_key("anomesdia")).groupBy(F.substring("anomesdia", 1, 6)).agg(F.max("anomesdia").alias("key"))
+    target = workspace(spark, "calendar").target("calendar", ("anomesdia",))
+    for key in sorted(r.key for r in days.collect()):
+        month = run_template(spark, CALENDAR_TEMPLATE, key)
+        if L.table_exists(spark, target.name):
+            L.overwrite_partition(spark, month, target, {"anomesdia": key})
+        else:
+            L.first_load(spark, month, target)
+    return spark.table(target.name).select("data", "anomesdia", "dia", "semana_ano", "dia_semana", "nome_dia", "trimestre", "ano", "mes")
+
+
 def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily customer view and return the manifest it recorded, read back.
 
@@ -366,37 +387,13 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     and each declared source with its newest partition at run time; it is
     flattened here to one row with the sources as ``table=latest`` text.
     """
-    from partwise.operators.runs import MANIFEST_SCHEMA
-
-    orders, billing, ships, clicks = tables(
-        spark, data_dir, "tb_pedidos", "tb_faturamento_cliente", "tb_logistica", "tb_clickstream"
-    )
-    ws = workspace(spark, "customer_view_manifest")
-    spec = JobSpec(
-        name="customer_view",
-        target=ws.target("customer_view", ("anomesdia",)),
-        key_style="anomesdia",
-        as_of=CUSTOMER_VIEW_AS_OF,
-        reprocess=True,
-        lookback=5,
-        transform_text=CUSTOMER_VIEW_TEXT,
-        sources=_VIEW_SOURCES,
-    )
-    latest = {
-        s.table: latest_key(df, s.key_names) for s, df in zip(_VIEW_SOURCES, (orders, billing, ships, clicks))
-    }
-    outcome = run_load(spark, spec, lambda keys: customer_view(orders, billing, ships, clicks, keys), latest)
-    save_run(outcome, ws.path("history"))
-    manifests = spark.read.schema(MANIFEST_SCHEMA + ", run_day string").json(ws.path("history") + "/manifests")
+    _, history = _view_job(spark, data_dir, "customer_view_manifest")
     sources = F.array_join(
-        F.transform(
-            "lineage.upstream_sources", lambda s: F.concat(s["table"], F.lit("="), F.coalesce(s["latest_partition"], F.lit("")))
-        ),
-        ";",
+        F.transform("lineage.upstream_sources", lambda s: F.concat(s["table"], F.lit("="), F.coalesce(_spec_text(s["partition_value"]), F.lit("")))), ";"
     )
-    return manifests.select(
+    return read_table(spark, history, "run_manifests").select(
         "execution_id",
-        "job_name",
+        F.col("product").alias("job_name"),
         F.col("artifacts.target_table").alias("target_table"),
         F.col("parameters")["as_of"].alias("as_of"),
         F.col("parameters")["lookback"].alias("lookback"),
@@ -406,3 +403,8 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("lineage.sql_applied").alias("transform_text"),
         sources.alias("sources"),
     )
+
+
+def _spec_text(value: Column) -> Column:
+    """Partition values as ``name=value`` parts joined by ``/``."""
+    return F.array_join(F.transform(F.map_entries(value), lambda e: F.concat(e["key"], F.lit("="), e["value"])), "/")

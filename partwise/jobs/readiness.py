@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from partwise.jobs.common import tables, workspace
+from partwise.jobs.common import tables
 from partwise.operators import readiness as R
+from partwise.session import shared_dir
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +42,12 @@ def readiness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def readiness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per job; every check and verdict is appended to an audit table first."""
     jobs, listing = tables(spark, data_dir, "job_specs", "partition_listing")
-    checks = R.readiness_checks(jobs, listing)
-    audit = workspace(spark, "readiness_audit").path("audit")
-    stamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    checks.withColumn("audited_at", stamp).write.mode("append").parquet(f"{audit}/checks")
-    verdict = R.readiness_verdict(jobs, spark.read.parquet(f"{audit}/checks").drop("audited_at"))
-    verdict.withColumn("audited_at", stamp).write.mode("append").parquet(f"{audit}/verdicts")
-    return spark.read.parquet(f"{audit}/verdicts").drop("audited_at")
+    return R.audited_verdicts(jobs, listing, audit_folder(spark))[1]
+
+
+def audit_folder(spark: SparkSession) -> str:
+    """The lasting audit of all gates on this storage."""
+    return f"{shared_dir(spark)}/partwise/readiness_audit"
 
 
 def partition_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.jobs.common import workspace
-from partwise.sources.tables import read_stream
+from partwise.sources.tables import stream_table
 from partwise.streaming import jobs as S
 
 
@@ -14,7 +14,7 @@ def clickstream_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream page views into the year/month/day table; returns the table."""
     ws = workspace(spark, "clickstream_stream")
     target = ws.target("clicks_stream", ("year", "month", "day"))
-    stream = read_stream(spark, data_dir, "tb_clickstream", glob="tb_clickstream.parquet")
+    stream = stream_table(spark, data_dir, "tb_clickstream")
     S.clickstream_stream(spark, stream, target, ws.path("quarantine"), ws.path("progress")).awaitTermination()
     return spark.table(target.name).select(
         "evento_id", "cliente_id", "pagina_acessada", "tempo_sessao", "event_ts", "year", "month", "day"
@@ -24,7 +24,7 @@ def clickstream_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream run logs into hourly error counts per target table."""
     ws = workspace(spark, "run_error_stream")
-    stream = read_stream(spark, data_dir, "run_logs", glob="run_logs.parquet")
+    stream = stream_table(spark, data_dir, "run_logs")
     S.error_stream(spark, stream, ws.path("events"), ws.path("counts"), ws.path("progress")).awaitTermination()
     counts = spark.read.schema(S.ERROR_COUNTS_SCHEMA).parquet(ws.path("counts"))
     return counts.select("target_table", "hour", "n_errors", "n_runs")
@@ -42,7 +42,7 @@ GROUP BY 1, 2
 def orders_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream orders into orders and revenue per creation day."""
     ws = workspace(spark, "orders_stream")
-    stream = read_stream(spark, data_dir, "tb_pedidos", glob="tb_pedidos.parquet")
+    stream = stream_table(spark, data_dir, "tb_pedidos")
     S.order_totals_stream(spark, stream, ws.path("orders"), ws.path("totals"), ws.path("progress")).awaitTermination()
     return spark.read.schema(S.ORDER_TOTALS_SCHEMA).parquet(ws.path("totals")).select(
         F.to_date("order_day", "yyyyMMdd").alias("day"), "n_orders", "revenue"

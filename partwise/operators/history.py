@@ -10,21 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 ERROR_LEVELS = ("ERROR", "CRITICAL")
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Drop exact repeats, also for rows holding maps (which cannot be grouped).
-
-    Rows are compared through their JSON text; the grouping key shuffled is
-    a SHA-256 of that text.
-    """
-    has_map = "map<" in df.schema.simpleString()
-    if not has_map:
+    """Drop exact repeats, also for rows with maps, which are compared as sorted entries."""
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, MapType)]
+    nested = [f.name for f in df.schema.fields if f.name not in maps and "map<" in f.dataType.simpleString()]
+    if not maps and not nested:
         return df.distinct()
-    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    return df.withColumn("_row_key", key).dropDuplicates(["_row_key"]).drop("_row_key")
+    keys = {f"_{c}": F.array_sort(F.map_entries(c)) for c in maps}
+    # text of structs that hold maps keeps microseconds, unlike their JSON
+    keys |= {f"_{c}": F.col(c).cast("string") for c in nested}
+    plain = [c for c in df.columns if c not in maps and c not in nested]
+    return df.withColumns(keys).dropDuplicates([*plain, *keys]).drop(*keys)
 
 
 def manifest_target(manifests: DataFrame) -> Column:
@@ -47,12 +48,12 @@ def run_history(manifests: DataFrame) -> DataFrame:
 
 
 def latest_manifest_rows(manifests: DataFrame) -> DataFrame:
-    """The newest manifest of each target, all fields, plus ``target_table``.
+    """The newest manifest of each target, all fields, plus ``target_table``; repeats cannot change which it is.
 
     Newest is the greatest start time, then execution id, then job id; one
     aggregate per target, combined map-side.
     """
-    m = distinct_records(manifests).withColumn("target_table", manifest_target(manifests))
+    m = manifests.withColumn("target_table", manifest_target(manifests))
     order = F.struct(F.col("environment.start_at"), F.col("execution_id"), F.col("job_id"))
     fields = [c for c in m.columns if c != "target_table"]
     best = m.groupBy("target_table").agg(F.max_by(F.struct(*fields), order).alias("m"))
@@ -71,7 +72,7 @@ def latest_manifest(manifests: DataFrame) -> DataFrame:
 
 
 def lineage_edges(manifests: DataFrame) -> DataFrame:
-    """Distinct target-to-source edges of each target's newest manifest (H4)."""
+    """Distinct target-to-source edges of each target's newest manifest."""
     latest = latest_manifest_rows(manifests)
     edges = latest.select("target_table", F.explode("lineage.upstream_sources").alias("s"))
     value = F.array_join(
@@ -127,7 +128,7 @@ def ddl_changes(manifests: DataFrame) -> DataFrame:
 
 
 def run_summary(results: DataFrame) -> DataFrame:
-    """Per run and job: partitions, successes, failures, seconds, errors, status (H2)."""
+    """Per run and job: partitions, successes, failures, seconds, errors, status."""
     r = results.distinct()
     has_part = F.col("partition").isNotNull()
     summary = r.groupBy("execution_id", "job_id").agg(
@@ -184,8 +185,8 @@ def failed_partition_retry_plan(results: DataFrame, jobs: DataFrame) -> DataFram
 
 
 def recurring_errors(results: DataFrame) -> DataFrame:
-    """Failures grouped by error code (first ``ABC_DEF:`` token of the message)."""
-    code = F.regexp_extract("error_message", r"([A-Z_]{3,}):", 1)
+    """Failures grouped by error code (first ``ABC_DEF:`` token of the message other than ``FAILED:``)."""
+    code = F.regexp_extract("error_message", r"(?<![A-Z_])(?!FAILED:)([A-Z_]{3,}):", 1)
     r = results.distinct().where(F.col("error_message").isNotNull())
     return (
         r.withColumn("error_code", F.when(code == "", F.lit("OTHER")).otherwise(code))

@@ -94,10 +94,19 @@ def ingest(
     quarantine_path: str,
     batch: str,
 ) -> DataFrame:
-    """Load one batch of a feed; returns the target table."""
+    """Load one batch of a feed; returns the target table.
+
+    A later batch adds what the partitions it touches do not hold yet, so neither
+    a late row nor a batch that is delivered again replaces or repeats anything.
+    """
     good, bad = split_valid(df, rule)
     if table_exists(spark, target.name):
-        write_partitions(spark, good, target)
+        table = spark.table(target.name)
+        good = good.select(*table.columns)
+        # as many rows as there are partitions in the batch
+        stored = table.join(F.broadcast(good.select(*target.keys).distinct()), list(target.keys), "left_semi").select(*table.columns)
+        new = good.join(stored, list(rule.dedup_on), "left_anti").select(*table.columns) if rule.dedup_on else good.exceptAll(stored)
+        new.hint("rebalance", *target.keys).write.insertInto(target.name)
     else:
         first_load(spark, good, target)
     (

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from partwise.session import scratch_path
+
 
 class TableExistsError(RuntimeError):
     """A first load was asked for a table that already exists."""
@@ -82,7 +84,7 @@ def _rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def create_table(spark: SparkSession, target: Target, schema: StructType | str) -> bool:
-    """Create an empty partitioned table if it does not exist (T3).
+    """Create an empty partitioned table if it does not exist.
 
     Existing files under the location are attached at once. Returns True when
     the table was created by this call.
@@ -118,12 +120,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 
 
 def register_partitions(spark: SparkSession, target: Target) -> None:
-    """Attach partition folders already on storage to the catalog entry (T8)."""
+    """Attach partition folders already on storage to the catalog entry."""
     spark.catalog.recoverPartitions(target.name)
 
 
 def first_load(spark: SparkSession, df: DataFrame, target: Target) -> DataFrame:
-    """Create the table from ``df``; each row goes to its own key's partition (T4).
+    """Create the table from ``df``; each row goes to its own key's partition.
 
     Refuses when the table exists. Returns the table as stored.
     """
@@ -141,13 +143,17 @@ def first_load(spark: SparkSession, df: DataFrame, target: Target) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, df: DataFrame, target: Target) -> DataFrame:
-    """Drop the table and its data, then rebuild it from ``df`` (T5).
+    """Drop the table and its data, then rebuild it from ``df``.
 
-    The catalog entry is dropped and the location is rewritten by a static
-    overwrite, so no old partition folder survives; the table is then
-    re-created over the location and its partitions registered.
+    The query's result is stored first, so a failing query changes nothing. The
+    catalog entry is then dropped and the location rewritten by a static
+    overwrite, so no old partition folder survives; the table is re-created
+    over the location and its partitions registered.
     """
     schema = df.schema
+    staged = scratch_path(spark, "refresh")
+    df.write.parquet(staged)
+    df = spark.read.schema(schema).parquet(staged)
     spark.sql(f"DROP TABLE IF EXISTS {_ident(target.name)}")
     (
         _rebalanced(df, target.keys)
@@ -187,16 +193,17 @@ def write_partitions(spark: SparkSession, df: DataFrame, target: Target) -> Writ
     """
     obs = Observation()
     key_struct = F.struct(*[F.col(k) for k in target.keys])
-    counted = _aligned(spark, df, target)
+    # adaptive execution drops the rebalancing of an empty result with all below it, so rows are counted above it
+    counted = _rebalanced(_aligned(spark, df, target), target.keys)
     counted = counted.observe(obs, F.collect_set(key_struct).alias("keys"), F.count(F.lit(1)).alias("rows"))
     with _dynamic_overwrite(spark):
-        _rebalanced(counted, target.keys).write.insertInto(target.name, overwrite=True)
+        counted.write.insertInto(target.name, overwrite=True)
     metrics = obs.get
     return WriteStats(frozenset(tuple(r) for r in (metrics.get("keys") or [])), int(metrics.get("rows") or 0))
 
 
 def clear_partition(spark: SparkSession, target: Target, spec: dict[str, str]) -> None:
-    """Remove the rows of one partition, leaving it registered and empty (T7).
+    """Remove the rows of one partition, leaving it registered and empty.
 
     ``spec`` must name every partition column and nothing else; otherwise
     nothing changes and ``ValueError`` is raised.
@@ -212,7 +219,7 @@ def clear_partition(spark: SparkSession, target: Target, spec: dict[str, str]) -
 def overwrite_partition(
     spark: SparkSession, df: DataFrame, target: Target, spec: dict[str, str]
 ) -> DataFrame:
-    """Replace one partition with ``df``, stamping every row with its key (T6).
+    """Replace one partition with ``df``, stamping every row with its key.
 
     Rows keep their other columns; the partition columns are overwritten with
     the values of ``spec``. A failing query leaves the old rows in place. An
@@ -241,7 +248,7 @@ def load_partitions(
     placement: str = "by_value",
     isolate_failures: bool = True,
 ) -> DataFrame:
-    """Load a window of partitions of a single-key target idempotently (T9, T10).
+    """Load a window of partitions of a single-key target idempotently.
 
     ``transform(keys)`` returns the rows for the given window keys, with the
     key column. With placement ``by_value`` each row goes to its own key and
@@ -249,14 +256,14 @@ def load_partitions(
     ``stamp`` the transform is called once per key and every row it returns is
     written to that key.
 
-    When the table does not exist this is a first load. Otherwise the window is
-    replaced with one dynamic overwrite, and window partitions that received
-    no rows are emptied. If the whole-window write fails and
-    ``isolate_failures`` is set, each key is retried on its own: failed keys keep
-    their old rows and are reported, the rest continue.
+    A missing table is created first, over partitions that its location may still
+    hold. The window is then replaced with one dynamic overwrite, and window
+    partitions that received no rows are emptied. If the whole-window write fails
+    and ``isolate_failures`` is set, each key is retried on its own: failed keys
+    keep their old rows and are reported, the rest continue.
 
-    Returns one result row per window key: partition, mode, status, seconds,
-    rows written and the error message of a failure.
+    Returns one result row per window key: partition, mode, status, its share of
+    the seconds, rows written and the error message of a failure.
     """
     if len(target.keys) != 1:
         raise ValueError("window loads need a single partition column")
@@ -274,43 +281,49 @@ def load_partitions(
             return out
         return transform(batch).where(F.col(key).isin(list(batch)))
 
-    mode = "incremental" if table_exists(spark, target.name) else "first_load"
     started = time.monotonic()
-    if mode == "first_load":
-        df = rows_for(keys)
-        first_load(spark, df, target)
-        elapsed = round(time.monotonic() - started, 3)
-        counts = _partition_counts(spark, target, keys)
-        return _results(spark, [(k, mode, "Success", elapsed, counts.get(k, 0), None) for k in keys])
 
-    try:
-        written = write_partitions(spark, rows_for(keys), target)
-        elapsed = round(time.monotonic() - started, 3)
-        got = {k[0] for k in written.keys}
+    def share(n: int = 1) -> float:
+        return round((time.monotonic() - started) / n, 3)
+
+    mode = "incremental"
+    if not table_exists(spark, target.name):
+        mode = "incremental" if path_exists(spark, target.location) else "first_load"
+        errors = {}
         for k in keys:
-            if k not in got:
-                clear_partition(spark, target, {key: k})
+            try:
+                create_table(spark, target, rows_for([k]).schema)
+                break
+            except Exception as error:
+                errors[k] = str(error)
+        else:
+            return _results(spark, [(k, mode, "Failed", share(len(keys)), None, errors[k]) for k in keys])
+
+    def replace(batch: Sequence[str]) -> None:
+        written = {k[0] for k in write_partitions(spark, rows_for(batch), target).keys}
+        if mode == "incremental":
+            for k in batch:
+                if k not in written:
+                    clear_partition(spark, target, {key: k})
+
+    try:
+        replace(keys)
+        seconds = share(len(keys))
         counts = _partition_counts(spark, target, keys)
-        return _results(spark, [(k, mode, "Success", elapsed, counts.get(k, 0), None) for k in keys])
+        return _results(spark, [(k, mode, "Success", seconds, counts.get(k, 0), None) for k in keys])
     except Exception as whole_error:
         if not isolate_failures or len(keys) == 1:
-            elapsed = round(time.monotonic() - started, 3)
-            return _results(spark, [(k, mode, "Failed", elapsed, None, str(whole_error)[:2000]) for k in keys])
+            return _results(spark, [(k, mode, "Failed", share(len(keys)), None, str(whole_error)) for k in keys])
     results = []
     for k in keys:
-        t0 = time.monotonic()
+        started = time.monotonic()
         try:
-            written = write_partitions(spark, rows_for([k]), target)
-            if written.rows == 0:
-                clear_partition(spark, target, {key: k})
-            results.append((k, mode, "Success", round(time.monotonic() - t0, 3), None, None))
+            replace([k])
+            results.append((k, "Success", share(), None))
         except Exception as error:
-            results.append((k, mode, "Failed", round(time.monotonic() - t0, 3), None, str(error)[:2000]))
-    counts = _partition_counts(spark, target, [r[0] for r in results if r[2] == "Success"])
-    return _results(
-        spark,
-        [(k, m, s, e, counts.get(k, 0) if s == "Success" else None, err) for k, m, s, e, _, err in results],
-    )
+            results.append((k, "Failed", share(), str(error)))
+    counts = _partition_counts(spark, target, [k for k, status, *_ in results if status == "Success"])
+    return _results(spark, [(k, mode, status, seconds, counts.get(k, 0) if error is None else None, error) for k, status, seconds, error in results])
 
 
 def _partition_counts(spark: SparkSession, target: Target, keys: Sequence[str]) -> dict[str, int]:
@@ -325,7 +338,7 @@ def _partition_counts(spark: SparkSession, target: Target, keys: Sequence[str])
 
 
 def partition_row_count(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows per requested key, zero for keys without rows (A1).
+    """Rows per requested key, zero for keys without rows.
 
     ``keys`` is a one-column DataFrame of requested key values. The table side
     is aggregated first (map-side partial counts), then joined to the request.

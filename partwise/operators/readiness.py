@@ -8,6 +8,8 @@ joins and one aggregate; nothing is probed one partition at a time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def listing_rows(listing: DataFrame) -> DataFrame:
 
 
 def partition_inventory(listing: DataFrame) -> DataFrame:
-    """One row per registered partition and key part (G1)."""
+    """One row per registered partition and key part."""
     rows = listing_rows(listing).select(
         "table_name", "partition_spec", "key_types", F.posexplode(spec_parts("partition_spec")).alias("pos", "part")
     )
@@ -81,7 +83,7 @@ def _rank_part(value: Column, key_type: Column) -> Column:
 
 
 def latest_partition(listing: DataFrame) -> DataFrame:
-    """Newest registered partition per table, comparing parts by declared type (A3)."""
+    """Newest registered partition per table, comparing parts by declared type."""
     rows = listing_rows(listing)
     rank = F.transform(
         spec_parts("partition_spec"),
@@ -103,7 +105,7 @@ def declared_sources(jobs: DataFrame) -> DataFrame:
 
 
 def source_freshness(jobs: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per declared source: key names and newest registered partition (G2)."""
+    """Per declared source: key names and newest registered partition."""
     per_source = declared_sources(jobs).groupBy("job_id", "source_table").agg(
         F.min(F.array_join("key_names", "/")).alias("key_names")
     )
@@ -177,23 +179,17 @@ def _canonical_spec(spec: Column, key_types: Column) -> Column:
 
 
 def readiness_checks(jobs: DataFrame, listing: DataFrame) -> DataFrame:
-    """One check per target window key and declared source (G3).
+    """One check per target window key and declared source.
 
     The key's first day is written in the source's key names, moved back by
     the source's lag in the unit of its finest key, and looked up in the
-    listing (int-typed parts compared as integers). A source declared twice
-    by one job is checked once, with its smallest lag: the newest partition
-    the job asks of it.
+    listing (int-typed parts compared as integers). A source declared with
+    several lags or key names is checked for each.
     """
     window = plan_windows(jobs).where(F.col("partition_key").isNotNull()).select(
         "job_id", F.col("partition_key").alias("target_partition"), "partition_date"
     )
-    sources = (
-        declared_sources(jobs)
-        .groupBy("job_id", "source_table")
-        .agg(F.min_by(F.struct("key_names", "lag"), F.struct("lag", F.array_join("key_names", "/"))).alias("s"))
-        .select("job_id", "source_table", "s.key_names", F.col("s.lag").alias("lag_applied"))
-    )
+    sources = declared_sources(jobs).select("job_id", "source_table", "key_names", F.col("lag").alias("lag_applied")).distinct()
     rows = listing_rows(listing)
     types = rows.groupBy(F.col("table_name").alias("source_table")).agg(F.min("key_types").alias("key_types"))
     checks = (
@@ -231,7 +227,7 @@ def readiness_checks(jobs: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def readiness_verdict(jobs: DataFrame, checks: DataFrame) -> DataFrame:
-    """APPROVED unless a check fails; jobs without checks are approved (G4)."""
+    """APPROVED unless a check fails; jobs without checks are approved."""
     per_job = checks.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("n_checks"), F.count_if(~F.col("exists")).alias("n_failed")
     )
@@ -247,6 +243,17 @@ def readiness_verdict(jobs: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def audited_verdicts(jobs: DataFrame, listing: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Checks and verdicts of one gate, appended to the audit tables in ``folder`` and read back."""
+    spark, gate = jobs.sparkSession, uuid.uuid4().hex
+    found = []
+    for name in ("checks", "verdicts"):
+        rows = readiness_verdict(jobs, found[0]) if found else readiness_checks(jobs, listing)
+        rows.withColumns({"gate": F.lit(gate), "audited_at": F.current_timestamp()}).write.mode("append").parquet(f"{folder}/{name}")
+        found.append(spark.read.parquet(f"{folder}/{name}").where(F.col("gate") == gate).select(*rows.columns))
+    return found[0], found[1]
+
+
 def partition_gap_report(listing: DataFrame) -> DataFrame:
     """Per table: grain-step dates between its first and last partition that no spec covers."""
     specs = (

@@ -9,16 +9,19 @@ reach the driver; rows never do.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from partwise.operators.loads import Target, create_table, load_partitions, path_exists, table_exists
+from partwise.functions.keys import key_date
+from partwise.operators.loads import RESULT_SCHEMA, Target, load_partitions, table_exists
 from partwise.plans.windows import window_keys
+from partwise.sources.schemas import RUN_MANIFESTS
+from partwise.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -48,29 +51,18 @@ class JobSpec:
     owner: str | None = None
     transform_text: str = ""
     sources: tuple[SourceSpec, ...] = field(default_factory=tuple)
+    job_id: int | None = None
 
 
 @dataclass
 class RunOutcome:
     execution_id: str
+    job_id: int | None
     keys: list[str]
     results: DataFrame
     manifest: DataFrame
 
 
-# Shape of a run manifest row.
-MANIFEST_SCHEMA = (
-    "execution_id string, job_name string, product string, "
-    "environment struct<start_at: timestamp_ntz, end_at: timestamp_ntz>, "
-    "parameters map<string, string>, "
-    "artifacts struct<target_table: string, location: string>, "
-    "metrics struct<partitions_processed: int, success_count: int, failed_count: int, "
-    "total_duration_sec: double>, "
-    "lineage struct<sql_applied: string, upstream_sources: array<struct<table: string, "
-    "key_names: array<string>, lag: int, latest_partition: string>>>"
-)
-
-
 def spec_window(spark: SparkSession, spec: JobSpec) -> list[str]:
     return window_keys(
         spark,
@@ -85,26 +77,51 @@ def spec_window(spark: SparkSession, spec: JobSpec) -> list[str]:
     )
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _database(name: str) -> tuple[str, str]:
+    database, _, table = name.rpartition(".")
+    return database or "default", table
+
+
 def run_load(
     spark: SparkSession,
     spec: JobSpec,
     transform: Callable[[Sequence[str]], DataFrame],
-    latest_sources: dict[str, str | None] | None = None,
+    latest_sources: dict[str, dict[str, str] | None] | None = None,
+    approved: bool = True,
+    keys: Sequence[str] | None = None,
+    finished: Sequence[tuple] = (),
 ) -> RunOutcome:
     """Plan the window, load it, and describe the run.
 
-    ``latest_sources`` maps each declared source to its newest partition at
-    run time, recorded in the manifest's lineage.
+    ``latest_sources`` maps each declared source to its newest partition at run
+    time, recorded in the manifest's lineage. A job that is not ``approved`` runs
+    no query and writes no data, but has a manifest like any other. ``keys`` takes
+    the place of the planned window. ``finished`` holds result rows of partitions
+    that an earlier run has loaded; they are not loaded again.
+
+    An error outside of single partitions is a result row without a partition.
     """
-    execution_id = f"exec_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    keys = spec_window(spark, spec)
-    results = load_partitions(spark, spec.target, keys, transform, placement=spec.placement)
-    rows = results.collect()
-    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    results = spark.createDataFrame(rows, results.schema)
+    execution_id = f"exec_{_now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
+    started, window, rows = _now(), list(keys or []), []
+    if approved:
+        try:
+            window = spec_window(spark, spec) if keys is None else window
+            done = [r for r in finished if r[0] in window]
+            left = [k for k in window if k not in {r[0] for r in done}]
+            rows = done + [tuple(r) for r in load_partitions(spark, spec.target, left, transform, placement=spec.placement).collect()]
+        except Exception as error:
+            rows = [(None, None, "Failed", round((_now() - started).total_seconds(), 3), None, str(error))]
+    else:
+        rows = [(k, "blocked", None, None, None, None) for k in window]
+    ended = _now()
+    database, table = _database(spec.target.name)
     params = {
-        "table_name": spec.target.name,
+        "db": database,
+        "table_name": table,
         "key_style": spec.key_style,
         "as_of": spec.as_of.isoformat(),
         "lag": str(spec.lag),
@@ -115,88 +132,78 @@ def run_load(
         "end_key": spec.end_key or "",
         "placement": spec.placement,
         "owner": spec.owner or "",
+        "verdict": "APPROVED" if approved else "BLOCKED",
     }
     latest = latest_sources or {}
+    ddl = spark.sql(f"SHOW CREATE TABLE {spec.target.name}").first()[0] if table_exists(spark, spec.target.name) else None
     manifest_row = (
         execution_id,
+        spec.job_id,
         spec.name,
-        "partwise",
-        (started, ended),
+        (None, started, ended),
         params,
-        (spec.target.name, spec.target.location),
+        (f"{database}.{table}", None, None, ddl),
         (
-            len(rows),
-            sum(1 for r in rows if r.status == "Success"),
-            sum(1 for r in rows if r.status == "Failed"),
+            sum(1 for r in rows if r[2]),
+            sum(1 for r in rows if r[2] == "Success"),
+            sum(1 for r in rows if r[2] == "Failed"),
             round((ended - started).total_seconds(), 2),
         ),
         (
             spec.transform_text,
-            [(s.table, list(s.key_names), s.lag, latest.get(s.table)) for s in spec.sources],
+            [(*_database(s.table), "string", "/".join(s.key_names), latest.get(s.table), s.lag) for s in spec.sources],
         ),
     )
-    manifest = spark.createDataFrame([manifest_row], MANIFEST_SCHEMA)
-    return RunOutcome(execution_id, keys, results, manifest)
+    results = spark.createDataFrame(rows, RESULT_SCHEMA)
+    return RunOutcome(execution_id, spec.job_id, window, results, spark.createDataFrame([manifest_row], RUN_MANIFESTS))
 
 
 def resume_load(
     spark: SparkSession,
     spec: JobSpec,
     transform: Callable[[Sequence[str]], DataFrame],
-    schema,
+    earlier: DataFrame | None = None,
 ) -> RunOutcome:
     """Restart a load that stopped midway so the target ends as if it had not.
 
-    Partitions already on storage are re-attached when the catalog entry was
-    lost, then the whole window is reloaded with one dynamic overwrite: every
-    window partition is replaced wholesale (finished ones with identical rows,
-    partial ones with complete rows) and window partitions without rows are
-    emptied. Running it again changes nothing.
+    ``earlier`` holds partition results of the stopped run. Partitions that it
+    recorded as loaded keep their files; all others of the window are replaced
+    wholesale, so a partition that was half written ends complete. A lost catalog
+    entry is made again over the stored partitions. The results list the whole
+    window, and running it again changes nothing.
     """
-    if not table_exists(spark, spec.target.name) and path_exists(spark, spec.target.location):
-        create_table(spark, spec.target, schema)
-    return run_load(spark, spec, transform)
+    finished = []
+    if earlier is not None:
+        done = earlier.where((F.col("status") == "Success") & F.col("partition").isNotNull())
+        finished = [tuple(r) for r in done.select(*StructType.fromDDL(RESULT_SCHEMA).names).dropDuplicates(["partition"]).collect()]
+    return run_load(spark, spec, transform, finished=finished)
 
 
 def save_run(outcome: RunOutcome, history_dir: str) -> None:
     """Append the run's manifest and partition results to the history tables.
 
-    Manifests are JSON (one object per run), results Parquet, both partitioned
-    by run day so history queries prune by date.
+    The folder then holds ``run_manifests`` and ``run_partition_results`` in the
+    form that all run-history queries read.
     """
-    day = F.lit(dt.date.today().strftime("%Y%m%d"))
-    outcome.manifest.withColumn("run_day", day).write.mode("append").partitionBy("run_day").json(
-        f"{history_dir}/manifests"
-    )
+    outcome.manifest.write.mode("append").parquet(table_path(history_dir, "run_manifests"))
     (
-        outcome.results.withColumn("execution_id", F.lit(outcome.execution_id))
-        .withColumn("run_day", day)
+        outcome.results.withColumns({
+            "execution_id": F.lit(outcome.execution_id),
+            "job_id": F.lit(outcome.job_id).cast("bigint"),
+            "query_id": F.lit(None).cast("string"),
+            "error_step": F.when(F.col("error_message").isNotNull(), F.lit("load")),
+        })
         .write.mode("append")
-        .partitionBy("run_day")
-        .parquet(f"{history_dir}/partition_results")
+        .parquet(table_path(history_dir, "run_partition_results"))
     )
 
 
-def latest_key(df: DataFrame, keys: Sequence[str]) -> str | None:
-    """Newest partition of a source DataFrame, as ``k=v`` parts joined by ``/``.
+def latest_key(df: DataFrame, keys: Sequence[str]) -> dict[str, str] | None:
+    """Newest partition of a source DataFrame by date; malformed keys do not count.
 
-    Only the key columns are read; the maximum is a single aggregate.
+    Only the key columns are read; the newest is found in a single aggregate.
     """
-    best = df.select(*keys).where(_all_present(keys)).agg(
-        F.max(F.struct(*keys)).alias("m")
+    best = df.select(*keys, key_date(keys).alias("_day")).where("_day is not null").agg(
+        F.max_by(F.struct(*keys), F.struct("_day", *keys)).alias("m")
     ).first()["m"]
-    if best is None:
-        return None
-    return "/".join(f"{k}={best[k]}" for k in keys)
-
-
-def manifest_json(outcome: RunOutcome) -> str:
-    """The manifest as one JSON document (for logs and tests)."""
-    return json.dumps(outcome.manifest.first().asDict(recursive=True), default=str)
-
-
-def _all_present(cols) -> "Column":
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return cond
+    return best.asDict() if best else None

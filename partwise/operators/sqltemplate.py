@@ -1,4 +1,4 @@
-"""User SQL transforms with the target key's date forms bound as parameters (T2).
+"""User SQL transforms with the target key's date forms bound as parameters.
 
 Templates are Spark SQL with named markers (``:anomesdia``, ``:anomes``,
 ``:data``, ``:year``, ``:month``, ``:day``, ``:key``). Older templates written
@@ -17,17 +17,24 @@ from partwise.functions.keys import expand_date_keys
 
 BOUND_NAMES = ("anomesdia", "anomes", "data", "year", "month", "day", "ano", "mes", "dia", "key")
 
-_PLACEHOLDER = re.compile(r"'\{(\w+)\}'|\{(\w+)\}")
+_PLACEHOLDER = re.compile(r"\{(" + "|".join(BOUND_NAMES) + r")\}")
+_TEXT = re.compile(r"'(?:[^'\\]|''|\\.)*'")
 
 
 def to_markers(template: str) -> str:
-    """Rewrite ``'{name}'`` and ``{name}`` placeholders as ``:name`` markers."""
+    """Rewrite ``{name}`` placeholders as ``:name`` markers, within quoted text too.
 
-    def repl(m: re.Match) -> str:
-        name = m.group(1) or m.group(2)
-        return f":{name}" if name in BOUND_NAMES else m.group(0)
+    ``'{anomes}'`` becomes ``:anomes`` and ``'{anomes}%'`` becomes ``:anomes || '%'``.
+    """
+
+    def quoted(text: re.Match) -> str:
+        parts = _PLACEHOLDER.split(text[0][1:-1])
+        if len(parts) == 1:
+            return text[0]
+        pieces = [f":{x}" if i % 2 else f"'{x}'" for i, x in enumerate(parts) if i % 2 or x]
+        return pieces[0] if len(pieces) == 1 else f"({' || '.join(pieces)})"
 
-    return _PLACEHOLDER.sub(repl, template)
+    return _PLACEHOLDER.sub(r":\1", _TEXT.sub(quoted, template))
 
 
 def key_parameters(spark: SparkSession, key: str) -> dict[str, str]:

@@ -130,7 +130,7 @@ def copy_days(orders: DataFrame, day_keys: Sequence[str]) -> DataFrame:
 
 
 def group_by_dedup(df: DataFrame) -> DataFrame:
-    """One row per distinct combination of all columns; nulls equal nulls (A2)."""
+    """One row per distinct combination of all columns; nulls equal nulls."""
     return df.distinct()
 
 
@@ -146,7 +146,7 @@ def daily_order_totals(orders: DataFrame) -> DataFrame:
         .dropDuplicates(["pedido_id", "anomesdia"])
     )
     return once.groupBy("anomesdia").agg(
-        F.count_distinct("pedido_id").alias("n_orders"),
+        F.count("pedido_id").alias("n_orders"),
         F.count_distinct(F.upper(F.trim("cliente_id"))).alias("n_clients"),
         F.sum("valor_total").alias("revenue"),
     )
@@ -169,11 +169,12 @@ def shipment_coverage(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         .groupBy("pedido_id", "anomesdia", "order_day")
         .agg(
             F.max(F.col("ship_day") == F.col("order_day")).alias("same"),
-            F.max(F.col("ship_day") > F.col("order_day")).alias("later"),
+            F.min("ship_day").alias("first_day"),
         )
     )
     same = F.coalesce(F.col("same"), F.lit(False))
-    later = F.coalesce(F.col("later"), F.lit(False))
+    # an order with a shipment dated before it landed is not one that was only shipped later
+    later = F.coalesce(F.col("first_day") > F.col("order_day"), F.lit(False))
     return per_order.groupBy("anomesdia").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count_if(same).alias("n_same_day"),

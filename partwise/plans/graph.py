@@ -45,12 +45,16 @@ def table_edges(jobs: DataFrame) -> DataFrame:
     )
 
 
-def upstream_closure(jobs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def upstream_closure(jobs: DataFrame) -> DataFrame:
     """Every ``(target_table, upstream_table, hops)`` reachable along edges."""
-    edges = cut_lineage(table_edges(jobs))
+    return _closure(table_edges(jobs))
+
+
+def _closure(edges: DataFrame) -> DataFrame:
+    edges = cut_lineage(edges)
     reach = cut_lineage(edges.select(F.col("target").alias("t"), F.col("source").alias("u"), F.lit(1).alias("hops")))
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.join(edges, frontier["u"] == edges["target"])
             .select(frontier["t"], edges["source"].alias("u"), (frontier["hops"] + 1).alias("hops"))
@@ -85,10 +89,20 @@ def downstream_impact(jobs: DataFrame, closure: DataFrame | None = None) -> Data
     )
 
 
-def dependency_cycles(jobs: DataFrame, closure: DataFrame | None = None) -> DataFrame:
-    """Tables on a directed cycle, with the size of their strongly connected component."""
-    closure = closure if closure is not None else upstream_closure(jobs)
-    pairs = closure.select(F.col("target_table").alias("a"), F.col("upstream_table").alias("b"))
+def dependency_cycles(jobs: DataFrame) -> DataFrame:
+    """Tables on a directed cycle, with the size of their strongly connected component.
+
+    Tables without a source or without a reader cannot lie on a cycle. They are
+    peeled off round by round, and only what is left, mostly nothing, is followed.
+    """
+    edges = cut_lineage(table_edges(jobs))
+    n, before = edges.count(), -1
+    while n != before:
+        read = edges.select(F.col("source").alias("target")).distinct()
+        built = edges.select(F.col("target").alias("source")).distinct()
+        edges = cut_lineage(edges.join(read, "target", "left_semi").join(built, "source", "left_semi"))
+        n, before = edges.count(), n
+    pairs = _closure(edges.select("target", "source")).select(F.col("target_table").alias("a"), F.col("upstream_table").alias("b"))
     back = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
     mutual = pairs.join(back, ["a", "b"])
     on_cycle = mutual.where(F.col("a") == F.col("b")).select("a")
@@ -105,7 +119,7 @@ def job_producers(jobs: DataFrame) -> DataFrame:
     return job_sources(jobs).join(producers, "source").select("job_id", "producer_id").distinct()
 
 
-def job_dependency_levels(jobs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def job_dependency_levels(jobs: DataFrame) -> DataFrame:
     """Run level of every job: 0 without producing jobs, else 1 + the deepest producer.
 
     Jobs on a cycle, or downstream of one, never get every producer levelled
@@ -117,7 +131,7 @@ def job_dependency_levels(jobs: DataFrame, max_rounds: int = 10_000) -> DataFram
     levels = cut_lineage(
         targets.join(n_deps, "job_id", "left_anti").select("job_id", F.lit(0).alias("level"))
     )
-    for _ in range(max_rounds):
+    while True:
         done = levels.select(F.col("job_id").alias("producer_id"), F.col("level").alias("_pl"))
         ready = (
             deps.join(done, "producer_id")
@@ -137,34 +151,22 @@ def job_dependency_levels(jobs: DataFrame, max_rounds: int = 10_000) -> DataFram
     )
 
 
-def gate_cascade(jobs: DataFrame, verdicts: DataFrame, closure: DataFrame | None = None) -> DataFrame:
+def gate_cascade(jobs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Hold every job whose own gate blocks or that depends on a held job.
 
-    A job is held when a blocked job is reachable upstream (itself included);
-    ``cause_job_id`` is the least such job id.
+    ``cause_job_id`` is the least blocked job upstream, the job itself included.
+    Each round hands the least one known so far to the jobs that read from it,
+    until none of them learns of a lesser one.
     """
-    closure = closure if closure is not None else upstream_closure(jobs)
-    direct = job_sources(jobs).select("job_id", F.col("source").alias("table"))
-    indirect = direct.join(closure, direct["table"] == closure["target_table"]).select(
-        "job_id", F.col("upstream_table").alias("table")
-    )
-    reach = direct.unionByName(indirect).distinct()
-    producers = job_targets(jobs).select(F.col("job_id").alias("producer_id"), F.col("target").alias("table"))
-    blocked = verdicts.where(F.col("status") == "BLOCKED").select(F.col("job_id").alias("producer_id"))
-    upstream_cause = (
-        reach.join(producers, "table")
-        .join(blocked, "producer_id", "left_semi")
-        .groupBy("job_id")
-        .agg(F.min("producer_id").alias("_up"))
-    )
-    own_blocked = F.col("own_status") == "BLOCKED"
-    return (
-        verdicts.select("job_id", F.col("status").alias("own_status"))
-        .join(upstream_cause, "job_id", "left")
-        .select(
-            "job_id",
-            "own_status",
-            (own_blocked | F.col("_up").isNotNull()).alias("held"),
-            F.least(F.when(own_blocked, F.col("job_id")), F.col("_up")).cast("bigint").alias("cause_job_id"),
-        )
-    )
+    producers = cut_lineage(job_producers(jobs))
+    state = cut_lineage(verdicts.select(
+        "job_id", F.col("status").alias("own_status"), F.when(F.col("status") == "BLOCKED", F.col("job_id")).alias("cause")))
+    while True:
+        known = state.where("cause is not null").select(F.col("job_id").alias("producer_id"), F.col("cause").alias("passed"))
+        passed = producers.join(known, "producer_id").groupBy("job_id").agg(F.min("passed").alias("passed"))
+        state = cut_lineage(state.select("job_id", "own_status", "cause").join(passed, "job_id", "left").select(
+            "job_id", "own_status", F.least("cause", "passed").alias("cause"),
+            F.coalesce(F.col("passed") < F.col("cause"), F.col("passed").isNotNull()).alias("changed")))
+        if state.where("changed").isEmpty():
+            break
+    return state.select("job_id", "own_status", F.col("cause").isNotNull().alias("held"), F.col("cause").cast("bigint").alias("cause_job_id"))

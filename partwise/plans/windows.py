@@ -66,8 +66,8 @@ def steps_between(start: Column, end: Column, unit: Column) -> Column:
 
 def parse_bound(bound: Column) -> Column:
     """``yyyyMMdd`` or ``yyyyMM`` (day 1) bound text as a date, else null."""
-    return F.when(bound.rlike(r"^\d{8}$"), to_date_strict(bound, "yyyyMMdd")).when(
-        bound.rlike(r"^\d{6}$"), to_date_strict(bound, "yyyyMM")
+    return F.when(bound.rlike(r"^\d{8}\z"), to_date_strict(bound, "yyyyMMdd")).when(
+        bound.rlike(r"^\d{6}\z"), to_date_strict(bound, "yyyyMM")
     )
 
 
@@ -78,13 +78,11 @@ def normalize_jobs(jobs: DataFrame) -> DataFrame:
     ``reprocess0`` (nulls mean 0 / false) and ``mode``.
     """
     style = F.lower(F.trim(F.col("key_style")))
-    start_unset = F.col("start_key").isNull() | (F.col("start_key") == UNSET_BOUND)
-    end_unset = F.col("end_key").isNull() | (F.col("end_key") == UNSET_BOUND)
-    mode = (
-        F.when(start_unset & end_unset, F.lit("auto"))
-        .when(~start_unset & ~end_unset, F.lit("range"))
-        .otherwise(F.lit("invalid"))
-    )
+    start, end = F.col("start_key"), F.col("end_key")
+    # bounds are unset together, in the same way; one set bound alone, or two kinds of unset, make no window
+    auto = (start.isNull() & end.isNull()) | ((start == UNSET_BOUND) & (end == UNSET_BOUND))
+    given = (start != UNSET_BOUND) & (end != UNSET_BOUND)
+    mode = F.when(auto, F.lit("auto")).when(given, F.lit("range")).otherwise(F.lit("invalid"))
     return (
         jobs.withColumn("style", style)
         .withColumn("unit", style_unit(F.col("style")))

@@ -66,21 +66,12 @@ SCHEMAS: dict[str, str] = {
     "tb_clickstream": CLICKS,
     "tb_vendas_raw": RAW_SALES,
     "job_specs": JOB_SPECS,
+    "load_jobs": JOB_SPECS,
     "partition_listing": PARTITION_LISTING,
     "run_manifests": RUN_MANIFESTS,
     "run_partition_results": RUN_PARTITION_RESULTS,
     "run_logs": RUN_LOGS,
 }
 
-# Partition columns of the raw sources, in table order.
-PARTITION_KEYS: dict[str, tuple[str, ...]] = {
-    "tb_pedidos": ("anomesdia",),
-    "tb_faturamento_cliente": ("anomes",),
-    "tb_logistica": ("data",),
-    "tb_clickstream": ("year", "month", "day"),
-    "tb_vendas_raw": ("anomesdia",),
-}
-
-
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])

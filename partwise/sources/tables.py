@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a whole input table, be it one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
+        return read_stream(spark, path, name)
+    return read_stream(spark, data_dir, name, glob=f"{name}.parquet")
+
+
 def read_stream(
     spark: SparkSession, folder: str, name: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from partwise.jobs import analytics, history, ingest, keys, loads, readiness, streams, windows
+from partwise.jobs import analytics, history, ingest, keys, loads, monitoring, readiness, streams, windows
 from tests.oracle import assert_matches
 
 CASES = [
@@ -56,6 +56,10 @@ CASES = [
     (windows.reprocess_window, windows.REPROCESS_WINDOW_SQL),
     (windows.range_window, windows.RANGE_WINDOW_SQL),
     (readiness.partition_inventory, readiness.PARTITION_INVENTORY_SQL),
+    (monitoring.arrival_delay_profile, monitoring.ARRIVAL_DELAY_PROFILE_SQL),
+    (monitoring.catalog_drift_report, monitoring.CATALOG_DRIFT_REPORT_SQL),
+    (monitoring.partition_volume_alerts, monitoring.PARTITION_VOLUME_ALERTS_SQL),
+    (monitoring.sales_category_monthly, monitoring.SALES_CATEGORY_MONTHLY_SQL),
 ]
 
 
