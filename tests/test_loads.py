@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from partwise.operators import loads as L
-from partwise.operators.runs import JobSpec, run_load
+from partwise.operators.history import latest_manifest, lineage_edges, run_summary
+from partwise.operators.runs import JobSpec, SourceSpec, latest_key, resume_load, run_load, save_run
 from partwise.session import unique_table_name
+from partwise.sources import read_table
 
 SCHEMA = "id string, v int, k string"
 
@@ -139,3 +141,89 @@ def test_partition_row_count_reports_zero(spark):
     keys = spark.createDataFrame([("1",), ("2",)], "k string")
     got = {tuple(r) for r in L.partition_row_count(table, keys, "k").collect()}
     assert got == {("1", 2), ("2", 0)}
+
+
+def _days(spark, *days):
+    return spark.createDataFrame([(f"p{d}", 1, d) for d in days], "id string, v int, anomesdia string")
+
+
+def test_reload_without_rows_empties_the_window(spark):
+    t = _target(("anomesdia",))
+    rows = _days(spark, "20240304", "20240305", "20240306", "20240307")
+    run_load(spark, _copy_job(t, dt.date(2024, 3, 7)), lambda keys: rows)
+    empty = run_load(spark, _copy_job(t, dt.date(2024, 3, 7)), lambda keys: rows.where("v > 1"))
+    assert {(r.status, r.rows_written) for r in empty.results.collect()} == {("Success", 0)}
+    assert _rows(spark, t.name) == []
+    L.load_partitions(spark, t, ["20240304"], lambda keys: rows)
+    L.overwrite_partition(spark, rows.where("v > 1"), t, {"anomesdia": "20240304"})
+    assert _rows(spark, t.name) == []
+
+
+def test_first_load_isolates_a_failing_day(spark):
+    t = _target(("anomesdia",))
+    days = ["20240101", "20240102", "20240103"]
+    bad = F.when(F.col("anomesdia") == "20240102", F.raise_error(F.lit("x" * 3000)).cast("int")).otherwise(F.col("v"))
+    results = {r.partition: r for r in L.load_partitions(spark, t, days, lambda keys: _days(spark, *keys).withColumn("v", bad)).collect()}
+    assert {k: r.status for k, r in results.items()} == {days[0]: "Success", days[1]: "Failed", days[2]: "Success"}
+    assert "x" * 3000 in results[days[1]].error_message
+    assert [r[2] for r in _rows(spark, t.name)] == [days[0], days[2]]
+
+
+def test_load_after_a_lost_catalog_entry_keeps_stored_partitions(spark):
+    t = _target(("anomesdia",))
+    L.load_partitions(spark, t, ["20240101", "20240102"], lambda keys: _days(spark, *keys))
+    spark.sql(f"DROP TABLE {t.name}")
+    L.load_partitions(spark, t, ["20240103"], lambda keys: _days(spark, *keys))
+    assert [r[2] for r in _rows(spark, t.name)] == ["20240101", "20240102", "20240103"]
+
+
+def test_failed_refresh_keeps_the_table(spark):
+    t = _target()
+    L.first_load(spark, _df(spark, [("a", 1, "1")]), t)
+    with pytest.raises(Exception):
+        L.full_refresh(spark, _df(spark, [("b", 2, "2")]).withColumn("v", F.raise_error(F.lit("no")).cast("int")), t)
+    assert _rows(spark, t.name) == [("a", 1, "1")]
+
+
+def test_restart_keeps_finished_files_and_lists_every_day(spark):
+    t = _target(("anomesdia",))
+    days = [f"202401{d:02d}" for d in range(1, 8)]
+    done = L.load_partitions(spark, t, days[:3], lambda keys: _days(spark, *keys))
+    files = {d: sorted(os.listdir(f"{t.location}/anomesdia={d}")) for d in days[:3]}
+    _days(spark, days[3]).drop("anomesdia").write.mode("append").parquet(f"{t.location}/anomesdia={days[3]}")
+    spark.sql(f"DROP TABLE {t.name}")
+    spec = JobSpec(name="copy", target=t, key_style="anomesdia", as_of=dt.date(2024, 2, 1), start_key=days[0], end_key=days[-1])
+    outcome = resume_load(spark, spec, lambda keys: _days(spark, *keys), done)
+    assert sorted(r.partition for r in outcome.results.collect()) == days
+    assert _rows(spark, t.name) == [(f"p{d}", 1, d) for d in days]
+    assert files == {d: sorted(os.listdir(f"{t.location}/anomesdia={d}")) for d in days[:3]}
+
+
+def test_history_of_good_failed_and_blocked_runs(spark, tmp_path):
+    history = str(tmp_path / "history")
+    good, broken, blocked = (_target(("anomesdia",)) for _ in range(3))
+    source = SourceSpec("raw_db.feed", ("anomesdia",), 1)
+    for job_id, (t, missing, approved) in enumerate([(good, False, True), (broken, True, True), (blocked, False, False)]):
+        spec = _copy_job(t, dt.date(2024, 3, 7), job_id=job_id, sources=(source,))
+        outcome = run_load(
+            spark, spec, lambda keys: _days(spark, *keys).select("no_such_column") if missing else _days(spark, *keys),
+            {"raw_db.feed": {"anomesdia": "20240306"}}, approved=approved, keys=["20240306", "20240307"])
+        save_run(outcome, history)
+    assert not L.table_exists(spark, blocked.name) and not os.path.exists(blocked.location)
+    results, manifests = (read_table(spark, history, n) for n in ("run_partition_results", "run_manifests"))
+    found = {r.job_id: (r.n_success, r.n_failed) for r in run_summary(results).collect()}
+    assert found == {0: (2, 0), 1: (0, 2), 2: (0, 0)}
+    seconds = results.where("job_id = 0").agg(F.sum("elapsed_sec")).first()[0]
+    whole = {r.job_id: r for r in manifests.collect()}
+    assert seconds <= whole[0].metrics.total_duration_sec + 0.01
+    assert "CREATE TABLE" in whole[0].artifacts.original_ddl and whole[2].artifacts.original_ddl is None
+    assert {r.target_table: r.n_sources for r in latest_manifest(manifests).collect()} == {f"default.{t.name}": 1 for t in (good, broken, blocked)}
+    edges = lineage_edges(manifests).collect()
+    assert {(e.source_table, e.partition_value, e.defasagem) for e in edges} == {("raw_db.feed", "anomesdia=20240306", 1)}
+
+
+def test_newest_key_ignores_malformed_ones(spark):
+    rows = spark.createDataFrame([("20240131", "2024", "3", "7"), ("20241301", "2024", "12", "40"), ("2024-09-01", "2024", "02", "10"), (None, None, None, None)], "anomesdia string, year string, month string, day string")
+    assert latest_key(rows, ["anomesdia"]) == {"anomesdia": "20240131"}
+    assert latest_key(rows, ["year", "month", "day"]) == {"year": "2024", "month": "3", "day": "7"}
+    assert latest_key(rows.where("false"), ["anomesdia"]) is None
