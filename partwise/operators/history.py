@@ -116,7 +116,8 @@ def ddl_changes(manifests: DataFrame) -> DataFrame:
         "execution_id",
         "job_id",
         F.col("environment.start_at").alias("start_at"),
-        F.col("artifacts.original_ddl").alias("ddl"),
+        # only whether it changed matters, so long texts are not sorted along
+        F.sha2("artifacts.original_ddl", 256).alias("ddl"),
     ).where(F.col("ddl").isNotNull())
     w = Window.partitionBy("target_table").orderBy("start_at", "execution_id", "job_id")
     return (

@@ -16,8 +16,9 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 SALT = "_salt"
 BUCKETS = "_salt_buckets"
@@ -28,20 +29,20 @@ def hot_keys(big: DataFrame, on: Sequence[str], partitions: int | None = None, m
 
     Returns ``on`` columns plus ``_salt_buckets``, the number of buckets the
     key's rows are spread over (about one partition's worth each). Null keys
-    never match in an equi-join and are never hot.
+    never match in an equi-join and are never hot. A key of up to ``min_rows``
+    rows is not worth salting; the joined rows are the same either way.
     """
     spark = big.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = big.select(*on).where(_all_present(on))
     counts = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    per_task = max(math.ceil(total / max(parts, 1)), min_rows)
-    hot = counts.where(F.col("_n") > per_task).select(
-        *on, F.ceil(F.col("_n") / F.lit(per_task)).cast("int").alias(BUCKETS)
-    )
-    # At most `parts` rows by construction: materialise them once as a literal
-    # table so both join sides reuse it without recounting the big side.
-    return spark.createDataFrame(hot.collect(), hot.schema)
+    # no more than `parts` keys can hold more than an average partition, so the largest ones are enough;
+    # the total is observed while they are found, and both join sides reuse the result as a literal table
+    seen = Observation()
+    largest = counts.observe(seen, F.sum("_n").alias("total")).orderBy(F.desc("_n")).limit(parts).collect()
+    per_task = max(math.ceil((seen.get.get("total") or 0) / max(parts, 1)), min_rows)
+    hot = [(*r[:-1], math.ceil(r["_n"] / per_task)) for r in largest if r["_n"] > per_task]
+    return spark.createDataFrame(hot, StructType([*keyed.schema.fields, StructField(BUCKETS, IntegerType())]))
 
 
 def skew_join(

@@ -47,7 +47,15 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # a handler reads its batch several times
+        kept = batch.persist()
+        try:
+            handler(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
