@@ -23,7 +23,7 @@ from partwise.llm.words import PLAIN_WORDS, lower_ascii, prefix_hash, span_hash,
 #: Bytes of benchmark text that a task searches for at once.
 BLOCK_BYTES = 1 << 20
 #: Bytes of training text that share an index.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:

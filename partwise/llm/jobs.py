@@ -17,7 +17,7 @@ from partwise.llm.token_counts import count_tokens
 from partwise.llm.token_files import read_token_files, write_token_files
 from partwise.llm.top_products import scaled, top_products
 from partwise.llm.toxicity import learn_toxicity, score_toxicity
-from partwise.llm.unigram import decode_pieces, encode_pieces, load_model
+from partwise.llm.unigram import encode_pieces, load_model
 from partwise.session import scratch_path
 
 
@@ -84,8 +84,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram pieces of each document, and whether decoding them gives back its text."""
     model = load_model(tokenizer_file("piece_bpe_32k.model"))
-    found = decode_pieces(encode_pieces(read_input(spark, data_dir, "documents").select("doc_id", "text"), model), model)
-    return found.select("row.doc_id", "ids", F.size("ids").alias("n_tokens"), (F.coalesce("row.text", F.lit("")) == F.col("decoded")).alias("restored"))
+    found = encode_pieces(read_input(spark, data_dir, "documents").select("doc_id", "text"), model, verify=True)
+    return found.select("row.doc_id", "ids", F.size("ids").alias("n_tokens"), "restored")
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partwise.session import scratch_path
 from partwise.sources.tables import table_path
 
+ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 PACKAGE = Path(__file__).resolve().parents[1]
 
 
@@ -27,9 +28,20 @@ def ship_package(spark: SparkSession) -> None:
         sc.addPyFile(shutil.make_archive(str(base), "zip", PACKAGE.parent, PACKAGE.name))
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set a session up for the text operators.
+
+    Rows with whole texts are large, so batches of 10,000, as Spark sends them to
+    Python by default, take much memory. Another setting is left as it is.
+    """
+    ship_package(spark)
+    if spark.conf.get(ROWS_SETTING) == "10000":
+        spark.conf.set(ROWS_SETTING, "1000")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of ``data_dir`` as it is stored."""
-    ship_package(spark)
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -170,21 +170,25 @@ def _encode(model: UnigramModel, schema: pa.Schema):
             for first, data, offsets in text_slices(batch.column("text")):
                 ids, at = encoder.encode(data, offsets)
                 n = len(offsets) - 1
-                found = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, n), found], schema=schema)
+                columns = [batch.column("row").slice(first, n), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.astype(np.int32)))]
+                if len(schema) > 2:
+                    raw = data.tobytes()
+                    columns.append(pa.array([a == b or model.decode(ids[a:b]) == raw[i + 1 : j] for a, b, i, j in zip(at[:-1], at[1:], offsets[:-1], offsets[1:])], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return run
 
 
-def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: UnigramModel, verify: bool = False) -> DataFrame:
     """Encode ``text`` of every row: ``row`` (all columns as they came) and ``ids``.
 
     As usual for such models, a blank is put before the text. Null and empty texts
-    have no ids.
+    have no ids. With ``verify``, the ids are decoded at once and ``restored`` says
+    whether that gave back the text.
     """
     text = F.col("text").cast("string")
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.when(text != "", F.concat(F.lit(" "), text)).alias("text"))
-    out = rows.select("row", F.array(F.lit(0)).alias("ids")).schema
+    out = rows.select("row", F.array(F.lit(0)).alias("ids"), *[F.lit(True).alias("restored")] * verify).schema
     return rows.mapInArrow(_encode(model, to_arrow_schema(out)), out)
 
 
