@@ -15,8 +15,8 @@ from partwise.llm.jobs import tokenizer_file
 from partwise.llm.language import identify_languages, learn_languages
 from partwise.llm.near_copies import near_copy_groups
 from partwise.llm.repeats import remove_repeats
-from partwise.llm.tables import read_input, ship_package, stored
-from partwise.llm.unigram import decode_pieces, encode_pieces, load_model
+from partwise.llm.tables import prepare, read_input, stored
+from partwise.llm.unigram import encode_pieces, load_model
 
 #: Bytes of the shortest passage that is cut where it repeats: longer than a common line or phrase.
 PASSAGE_BYTES = 120
@@ -24,21 +24,21 @@ PASSAGE_BYTES = 120
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no language that the labelled documents have: without a letter, or with no likely candidate."""
-    ship_package(spark)
+    prepare(spark)
     found = identify_languages(docs, learn_languages(docs))
     return found.where((F.col("lang_pred") != "und") & ~(F.col("ambiguous") & (F.col("score") < 0.4))).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-equal documents, keep the one with the smallest doc_id."""
-    ship_package(spark)
+    prepare(spark)
     others = near_copy_groups(docs, width=5, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document with nothing else goes."""
-    ship_package(spark)
+    prepare(spark)
     found = remove_repeats(docs, length=PASSAGE_BYTES, with_text=True).where((F.trim("kept") != "") | (F.col("n_removed") == 0))
     fresh = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return found.select(*(fresh[c].alias(c) if c in fresh else F.col("row")[c].alias(c) for c in docs.columns))
@@ -52,10 +52,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the piece ids of each text, their number, and whether they decode to the same text."""
-    ship_package(spark)
+    prepare(spark)
     model = load_model(tokenizer_file("piece_bpe_32k.model"))
-    found = decode_pieces(encode_pieces(docs, model), model)
-    return found.select("row.*", "ids", F.size("ids").alias("n_tokens"), (F.coalesce("row.text", F.lit("")) == F.col("decoded")).alias("restored"))
+    return encode_pieces(docs, model, verify=True).select("row.*", "ids", F.size("ids").alias("n_tokens"), "restored")
 
 
 STAGES = [
