@@ -130,3 +130,19 @@ def test_every_gate_is_added_to_the_audit(spark, small_dir):
     before = spark.read.parquet(f"{folder}/verdicts").count() if readiness.readiness_gate(spark, small_dir).count() else 0
     n = readiness.readiness_gate(spark, small_dir).count()
     assert spark.read.parquet(f"{folder}/verdicts").count() == before + n
+
+
+def test_approximate_visitors_are_close(spark, mid_dir):
+    clicks = spark.read.parquet(f"{mid_dir}/tb_clickstream.parquet")
+    day = F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-M-d").alias("day")
+    exact = clicks.groupBy(day).agg(F.count_distinct(F.upper(F.trim("cliente_id"))).alias("n")).where("day is not null")
+    both = analytics.approx_daily_unique_visitors(spark, mid_dir).join(exact, "day", "full")
+    assert both.where("visitors is null or n is null or abs(visitors - n) > 2 + 0.05 * n").count() == 0
+
+
+def test_approximate_quantiles_lie_among_the_values(spark, tmp_path):
+    put(spark, tmp_path, "job_specs", [(1, "j", "o", "db.T ", "anomesdia", 0, False, 0, None, None, None, dt.date(2024, 3, 6), "by_value", "", [])])
+    put(spark, tmp_path, "run_partition_results", [(f"e{i}", 1, f"k{i}", "incremental", "Success", float(i), None, None, None) for i in range(1, 1001)])
+    (row,) = analytics.approx_partition_time_quantiles(spark, str(tmp_path)).collect()
+    found = sorted(v for v in tuple(row) if isinstance(v, float))
+    assert [abs(v - w) <= 10 for v, w in zip(found, (500, 900, 990))] == [True] * 3
