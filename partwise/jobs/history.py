@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from partwise.jobs.common import tables, workspace
 from partwise.operators import history as H
+from partwise.operators.ddl import restore_tables
 from partwise.plans.windows import job_window_plan
+from partwise.session import scratch_path
 
 _TARGET = "lower(trim(parameters['db'] || '.' || parameters['table_name']))"
 _DISTINCT_MANIFESTS = "(SELECT DISTINCT * FROM run_manifests)"
@@ -140,6 +142,14 @@ GROUP BY 1
 """
 
 
+def catalog_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create lost target tables from their newest recorded DDL and list their columns."""
+    (manifests,) = tables(spark, data_dir, "run_manifests")
+    columns, unread = restore_tables(spark, manifests)
+    unread.write.parquet(scratch_path(spark, "unread_ddl"))
+    return columns
+
+
 def partition_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and partition: attempts, failures and the latest attempt's outcome."""
     (results,) = tables(spark, data_dir, "run_partition_results")

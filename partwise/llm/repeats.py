@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partwise.llm.tables import stored
-from partwise.llm.words import mix, powers, prefix_hash, span_hash, text_slices
+from partwise.llm.words import powers, prefix_hash, span_hash, text_slices
 
 #: Bytes of a trigger: long enough to be rare in unrelated texts.
 TRIGGER = 20

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.functions.keys import valid_day_key, valid_iso_day, valid_month_key, ymd_date
-from partwise.operators.loads import Target, first_load, table_exists, write_partitions
+from partwise.operators.loads import Target, first_load, table_exists
 
 
 @dataclass(frozen=True)

@@ -184,9 +184,11 @@ class WriteStats:
     rows: int
 
 
-def write_partitions(spark: SparkSession, df: DataFrame, target: Target) -> WriteStats:
+def write_partitions(spark: SparkSession, df: DataFrame, target: Target, balanced: bool = False) -> WriteStats:
     """Replace every partition present in ``df`` and nothing else.
 
+    Rows are dealt out by partition first, unless they are ``balanced`` already.
+
     The written keys and row count are gathered by an :class:`Observation`
     during the write itself, so the query runs once; the key set is bounded by
     the number of partitions written.
@@ -194,7 +196,7 @@ def write_partitions(spark: SparkSession, df: DataFrame, target: Target) -> Writ
     obs = Observation()
     key_struct = F.struct(*[F.col(k) for k in target.keys])
     # adaptive execution drops the rebalancing of an empty result with all below it, so rows are counted above it
-    counted = _rebalanced(_aligned(spark, df, target), target.keys)
+    counted = _rebalanced(_aligned(spark, df, target), () if balanced else target.keys)
     counted = counted.observe(obs, F.collect_set(key_struct).alias("keys"), F.count(F.lit(1)).alias("rows"))
     with _dynamic_overwrite(spark):
         counted.write.insertInto(target.name, overwrite=True)
