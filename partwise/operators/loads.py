@@ -288,28 +288,31 @@ def load_partitions(
     def share(n: int = 1) -> float:
         return round((time.monotonic() - started) / n, 3)
 
-    mode = "incremental"
+    mode, planned = "incremental", None
     if not table_exists(spark, target.name):
         mode = "incremental" if path_exists(spark, target.location) else "first_load"
         errors = {}
-        for k in keys:
+        # the window's own query has the schema; if it fails, that of a single key may not
+        for batch in [keys, *([k] for k in keys)]:
             try:
-                create_table(spark, target, rows_for([k]).schema)
+                planned = rows_for(batch)
+                create_table(spark, target, planned.schema)
+                planned = planned if batch is keys else None
                 break
             except Exception as error:
-                errors[k] = str(error)
+                errors |= dict.fromkeys(batch, str(error))
         else:
             return _results(spark, [(k, mode, "Failed", share(len(keys)), None, errors[k]) for k in keys])
 
-    def replace(batch: Sequence[str]) -> None:
-        written = {k[0] for k in write_partitions(spark, rows_for(batch), target).keys}
+    def replace(batch: Sequence[str], rows: DataFrame | None = None) -> None:
+        written = {k[0] for k in write_partitions(spark, rows_for(batch) if rows is None else rows, target).keys}
         if mode == "incremental":
             for k in batch:
                 if k not in written:
                     clear_partition(spark, target, {key: k})
 
     try:
-        replace(keys)
+        replace(keys, planned)
         seconds = share(len(keys))
         counts = _partition_counts(spark, target, keys)
         return _results(spark, [(k, mode, "Success", seconds, counts.get(k, 0), None) for k in keys])
