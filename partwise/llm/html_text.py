@@ -4,7 +4,8 @@ Pages that mark their article with ``article`` or ``main`` show what is text and
 what is not. They are learned from in many layouts: the article gets another
 container, and menus, notices, adverts, comments and forms of other designs are
 put around and into it, filled with text of other pages. The network thus has to
-go by structure and context rather than by one design or its words.
+go by structure and context rather than by one design or its words. Where few
+pages or none mark their article, it learns from invented ones too.
 """
 
 from __future__ import annotations
@@ -87,21 +88,74 @@ def training_pages(pages: list[list[Block]]) -> tuple[list[list[Block]], list[np
     return out, labels
 
 
+def invented_pages(n: int) -> list[list[Block]]:
+    """Pages of random words with a marked article: headings, paragraphs and lists between menus and notes."""
+    random = np.random.default_rng(7)
+
+    def words(low: int, high: int, stop: str = "") -> str:
+        found = ["".join(chr(97 + c) for c in random.integers(0, 26, random.integers(2, 10))) for _ in range(random.integers(low, high))]
+        return " ".join(w + stop * (i % 12 == 11 or i == len(found) - 1) for i, w in enumerate(found)).capitalize()
+
+    def some(path: str, most: int, low: int, high: int, stop: str = "") -> list[Block]:
+        inside = _container(path)
+        return [Block(words(low, high, stop), inside, float(inside[-1][0] == "a")) for _ in range(random.integers(1, most))]
+
+    texts = ["article p", "article p", "article", "article div", "article b", "article b p", "article p i", "article span", "article table tr td"]
+    pages = []
+    for _ in range(n):
+        page = some("nav ul li a", 9, 1, 4) + some("aside p", 3, 3, 15, ".") + [Block(words(3, 12), _container("article h1"))]
+        longest = (12, 40, 90)[random.integers(3)]
+        for _ in range(random.integers(1, 5)):
+            page += some(texts[random.integers(len(texts))], 5, 5, longest, ".")
+            page += (some("article h2", 2, 2, 9), some("article ul li", 6, 4, 25), some("article blockquote p", 2, 10, 50, "."), [])[random.integers(4)]
+        page += some("section h3", 2, 1, 4) + some("section ul li a", 6, 2, 9) + some("footer p", 3, 2, 12)
+        # some pages are nothing but their text
+        pages.append(page if random.random() < 0.8 else [b for b in page if b.path[0][0] == "article"])
+    return pages
+
+
+def _unnamed(page: list[Block], around: tuple) -> list[Block]:
+    """The page with ``around`` in place of the elements that name its parts, so that size and links tell them apart."""
+    return [Block(b.text, around + b.path[1:], b.linked) for b in page]
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pages whose article is marked."""
+    for batch in batches:
+        keep = [any(_article(b.path) is not None for b in blocks_of(x)) for x in batch.column("html").to_pylist()]
+        yield batch.filter(pa.array(keep, pa.bool_()))
+
+
+def marked_pages(pages: DataFrame) -> list[str]:
+    """About ``SAMPLE_PAGES`` different pages that mark their article, or all if there are fewer, chosen by a hash of the page."""
+    # most pages without a mark need not be parsed
+    rows = pages.select(F.col("html").cast("string")).where(F.col("html").rlike("(?i)<(article|main)"))
+    place, whole = F.pmod(F.xxhash64("html"), F.lit(1 << 40)), 1 << 40
+    found: list[str] = []
+    low, high = 0, min(whole, SAMPLE_PAGES * whole // max(rows.count(), 1))
+    while low < high:
+        chosen = rows.where((place >= low) & (place < high)).distinct()
+        found += [r.html for r in chosen.mapInArrow(_marked, "html string").toLocalIterator()]
+        # copies and empty marks may leave too few
+        low, high = high, high if len(found) >= SAMPLE_PAGES // 2 else min(whole, 4 * high)
+    return sorted(found)
+
+
 def learn_layouts(pages: DataFrame) -> Labeller:
-    """Train on about ``SAMPLE_PAGES`` pages of ``html``, chosen by a hash of the page.
+    """Train on pages of ``html`` that mark their article.
 
-    Pages that do not mark their article teach nothing; without any that does, no
-    block is taken for text.
+    Where there are fewer than about ``SAMPLE_PAGES``, invented pages make up for
+    the rest, so a collection that marks none has its texts found as well.
     """
-    rows = pages.select(F.col("html").cast("string")).where("html is not null")
-    share = min(1.0, SAMPLE_PAGES / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000)
-    made, labels = training_pages([blocks_of(r.html) for r in chosen.toLocalIterator()])
+    found = [blocks_of(x) for x in marked_pages(pages)]
+    invented = invented_pages(SAMPLE_PAGES - len(found)) if len(found) < SAMPLE_PAGES // 2 else []
+    made, labels = training_pages(found + invented)
+    for page in invented:
+        for around in ((), (("div",),)):
+            made.append(_unnamed(page, around))
+            labels.append(np.array([_article(b.path) is not None for b in page], float))
     model = Labeller.fresh()
-    if made:
-        model.learn([vectors(p) for p in made], labels)
-    else:
-        model.label[-1] = -1000.0
+    model.learn([vectors(p) for p in made], labels)
     return model
 
 

@@ -105,6 +105,20 @@ def test_network_learns_what_the_article_is(spark):
     assert found == {i: text % i for i in range(5)} | {70: text % 99, 71: "", 72: ""}
 
 
+def test_pages_without_a_marked_article_have_a_text(spark):
+    rows = [(i, "u", PAGE % {"tag": "div", "end": "div", "i": i}) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_text.main_text(pages, html_text.learn_layouts(pages)).collect()
+    assert all("Second part of the text, which goes on." in r.text and "Home" not in r.text for r in found)
+
+
+def test_rare_marked_pages_are_all_learned_from(spark):
+    marked = [PAGE % {"tag": "article", "end": "article", "i": i} for i in range(12)]
+    others = [PAGE % {"tag": "div", "end": "div", "i": i} for i in range(3000)] + ["<article></article><p>x</p>"] * 500
+    pages = spark.createDataFrame([(x,) for x in [*marked, *others, None]], "html string")
+    assert html_text.marked_pages(pages) == sorted(marked)
+
+
 def test_gradients_equal_differences():
     chance = np.random.default_rng(1)
     model = html_text.Labeller.fresh()
