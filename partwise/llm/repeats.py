@@ -12,6 +12,8 @@ their places, which is about a sixteenth as long as the text.
   sorted suffixes of these dictionary entries bring equal strings together.
   Phrases overlap by ``length`` - 1 bytes, so a suffix never has to be followed
   into the next phrase of the parse to compare ``length`` bytes.
+* A common line gives one trigger a phrase in every document that has it. The
+  strings of such phrases are compared by hash instead, dealt out over many tasks.
 
 Places travel as packed arrays, a row for many of them. Within a batch of texts
 a phrase is sent once for its first document, so a passage that most documents
@@ -38,6 +40,8 @@ TRIGGER = 20
 BUCKET_BYTES = 8 << 20
 #: Bytes of texts that are parsed together, and of the longest piece of one text.
 TOGETHER, PIECE = 1 << 19, 4 << 20
+#: Bytes of suffixes that are sorted together; a trigger with more has its strings dealt out.
+SUFFIX_BYTES = 32 << 20
 
 #: Arrays of places, packed: document, first byte, bytes; for phrases also trigger and phrase hash or the bytes.
 PACKED = "docs binary, starts binary, sizes binary, triggers binary, phrases binary"
@@ -80,7 +84,7 @@ def phrases_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
 def _earlier(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Smallest document of each row's key."""
     order = np.lexsort((docs, keys))
-    new = np.r_[True, keys[order][1:] != keys[order][:-1]]
+    new = np.r_[True, keys[order][1:] != keys[order][:-1]][: len(order)]
     least = np.empty_like(docs)
     least[order] = docs[order][new][np.cumsum(new) - 1]
     return least
@@ -109,6 +113,16 @@ def _unpack(table: pa.Table, *names: str) -> list[np.ndarray]:
 _PACKED_SCHEMA = pa.schema([("bucket", pa.int64())] + [(n, pa.binary()) for n in _KINDS])
 
 
+def _table(*packed: dict[str, list]) -> pa.Table:
+    return pa.table({n: [x for rows in packed for x in rows[n]] for n in _PACKED_SCHEMA.names}, schema=_PACKED_SCHEMA)
+
+
+def _strings(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every string of ``length`` bytes in phrases of these sizes: number of the phrase, and place in it."""
+    count = sizes.astype(np.int64) - length + 1
+    return np.repeat(np.arange(len(sizes)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
 def _parse(length: int, buckets: int):
     """Parse texts; send phrases to the bucket of their trigger, and repeats found on the way as places."""
 
@@ -146,8 +160,12 @@ def _parse(length: int, buckets: int):
     return run
 
 
-def _compare_phrases(buckets: int):
-    """Places of repeated phrases, and those phrases that share a trigger with different ones."""
+def _compare_phrases(buckets: int, most: int):
+    """Places of repeated phrases, and those phrases that share a trigger with different ones.
+
+    The latter come with the number of parts that their trigger's strings are dealt
+    out to, one for every ``most`` phrases.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         known = table.filter(table.column("phrases").is_null())
@@ -161,11 +179,12 @@ def _compare_phrases(buckets: int):
         order = np.lexsort((own, triggers))
         new = np.flatnonzero(np.r_[True, triggers[order][1:] != triggers[order][:-1]][: len(order)])
         ends = np.r_[new[1:], len(order)].astype(int)[: len(new)]
-        shared = np.zeros(len(order), bool)
+        shared, parts = np.zeros(len(order), bool), np.ones(len(order), np.uint64)
         if len(new):
+            parts[order] = np.repeat(-(-(ends - new) // most), ends - new)
             shared[order] = np.repeat(own[order][new] != own[order][ends - 1], ends - new)
-        asked = _pack(own[shared] % buckets, {"docs": own[shared], "starts": begin[shared], "sizes": size[shared], "triggers": triggers[shared]})
-        return pa.table({n: found[n] + asked[n] for n in _PACKED_SCHEMA.names}, schema=_PACKED_SCHEMA)
+        asked = _pack(own[shared] % buckets, {"docs": own[shared], "starts": begin[shared], "sizes": size[shared], "triggers": triggers[shared], "phrases": parts[shared]})
+        return _table(found, asked)
 
     return run
 
@@ -174,41 +193,66 @@ def _texts_by_id(texts: pa.Table) -> dict[int, bytes]:
     return dict(zip(texts.column("doc_id").to_pylist(), texts.column("text").cast(pa.binary()).to_pylist()))
 
 
-def _dictionary(buckets: int, room: int):
-    """The bytes of the phrases that are asked for, sent to the bucket of their trigger."""
+def _deal_out(entries: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, triggers: np.ndarray, parts: np.ndarray, length: int, buckets: int) -> Iterator[dict[str, list]]:
+    """Hashes of the strings in phrases, each for its first document here, and the places of the others as repeats."""
+    entry, shift = _strings(sizes, length)
+    at = entry * entries.shape[1] + shift
+    hashes = span_hash(prefix_hash(entries.ravel()), at, at + length)
+    docs, starts = docs[entry], starts[entry] + shift.astype(np.uint32)
+    again = docs > _earlier(hashes, docs)
+    first, size = ~again, np.full(len(docs), length, np.uint8)
+    yield _pack(docs[again] % buckets, {"docs": docs[again], "starts": starts[again], "sizes": size[again]})
+    part = (hashes >> np.uint64(32)) % parts[entry]
+    bucket = (triggers[entry].astype(np.int64) + part.astype(np.int64)) % buckets
+    yield _pack(bucket[first], {"docs": docs[first], "starts": starts[first], "sizes": size[first], "phrases": hashes[first]})
+
+
+def _dictionary(length: int, buckets: int, room: int, most: int):
+    """The bytes of the phrases that are asked for, sent to the bucket of their trigger, or their strings dealt out."""
 
     def run(texts: pa.Table, asked: pa.Table) -> pa.Table:
-        docs, starts, sizes, triggers = _unpack(asked, "docs", "starts", "sizes", "triggers")
+        docs, starts, sizes, triggers, parts = _unpack(asked, "docs", "starts", "sizes", "triggers", "phrases")
         entries = np.zeros((len(docs), room), np.uint8)
         if len(docs):
             by_id = _texts_by_id(texts)
             for i, (doc, a, n) in enumerate(zip(docs.tolist(), starts.tolist(), sizes.tolist())):
                 found = by_id[doc][a : a + n]
                 entries[i, : len(found)] = np.frombuffer(found, np.uint8)
-        rows = _pack(triggers.astype(np.int64) % buckets, {"docs": docs, "starts": starts, "sizes": sizes, "triggers": triggers, "phrases": entries})
-        return pa.table(rows, schema=_PACKED_SCHEMA)
+        one, common = parts == 1, np.flatnonzero(parts > 1)
+        rows = [_pack(triggers[one].astype(np.int64) % buckets, {"docs": docs[one], "starts": starts[one], "sizes": sizes[one], "triggers": triggers[one], "phrases": entries[one]})]
+        for at in range(0, len(common), most):
+            some = common[at : at + most]
+            rows += _deal_out(*(x[some] for x in (entries, docs, starts, sizes, triggers, parts)), length, buckets)
+        return _table(*rows)
 
     return run
 
 
-def _compare_suffixes(length: int, buckets: int, room: int):
-    """Sort the suffixes of dictionary entries and find strings that an earlier document has too."""
+def _compare_suffixes(length: int, buckets: int, room: int, most: int):
+    """Sort the suffixes of dictionary entries and find strings that an earlier document has too.
+
+    Strings that were dealt out are compared by hash; repeats found before pass through.
+    """
 
     def run(table: pa.Table) -> pa.Table:
+        single = table.filter(table.column("triggers").is_null())
+        found = [tuple(_unpack(single.filter(single.column("phrases").is_null()), "docs", "starts", "sizes"))]
+        *places, hashes = _unpack(single.filter(single.column("phrases").is_valid()), "docs", "starts", "sizes", "phrases")
+        again = places[0] > _earlier(hashes, places[0])
+        found.append(tuple(x[again] for x in places))
+        table = table.filter(table.column("triggers").is_valid())
         docs, starts, sizes, triggers = _unpack(table, "docs", "starts", "sizes", "triggers")
         entries = np.frombuffer(b"".join(table.column("phrases").to_pylist()), np.uint8).reshape(-1, room)
         order = np.argsort(triggers, kind="stable")
         in_order = triggers[order]
-        found: list[tuple[np.ndarray, ...]] = []
         at = 0
         while at < len(order):
             # some hundred thousand suffixes at a time, without parting a trigger
-            end = int(np.searchsorted(in_order, in_order[min(at + 20_000, len(order)) - 1], "right"))
+            end = int(np.searchsorted(in_order, in_order[min(at + most, len(order)) - 1], "right"))
             some = order[at:end]
             at = end
-            count = sizes[some].astype(np.int64) - length + 1
-            entry = np.repeat(some, count)
-            shift = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
+            entry, shift = _strings(sizes[some], length)
+            entry = some[entry]
             suffixes = np.lib.stride_tricks.sliding_window_view(entries, length, axis=1)[entry, shift]
             suffixes = np.ascontiguousarray(suffixes).view(f"S{length}").ravel()
             ranked = np.argsort(suffixes, kind="stable")
@@ -216,7 +260,7 @@ def _compare_suffixes(length: int, buckets: int, room: int):
             rank[ranked] = np.cumsum(np.r_[False, suffixes[ranked][1:] != suffixes[ranked][:-1]])
             again = docs[entry] > _earlier(rank, docs[entry])
             found.append((docs[entry[again]], starts[entry[again]] + shift[again].astype(np.uint32), np.full(int(again.sum()), length, np.uint8)))
-        docs, starts, sizes = (np.concatenate(x) for x in zip(*found)) if found else (docs[:0], starts[:0], sizes[:0])
+        docs, starts, sizes = (np.concatenate(x) for x in zip(*found))
         return pa.table(_pack(docs % buckets, {"docs": docs, "starts": starts, "sizes": sizes}), schema=_PACKED_SCHEMA)
 
     return run
@@ -271,15 +315,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = False) -
     texts = docs.select(doc_id.alias("doc_id"), F.col("text").cast("string").alias("text"), row)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES * 2 + 1
+    most = max(SUFFIX_BYTES // (length * (length - TRIGGER + 1)), 1)
     packed = f"bucket long, {PACKED}"
     parse = texts.where(F.col("doc_id") != nameless).select("doc_id", "text").mapInArrow(_parse(length, buckets), packed)
-    places = stored(parse.groupBy("bucket").applyInArrow(_compare_phrases(buckets), packed), "repeat_places")
+    places = stored(parse.groupBy("bucket").applyInArrow(_compare_phrases(buckets, most), packed), "repeat_places")
 
     # both joins below read one shuffle of the texts
     grouped = texts.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket")
     asked = places.where("triggers is not null").groupBy("bucket")
-    entries = grouped.cogroup(asked).applyInArrow(_dictionary(buckets, room), packed)
-    partial = entries.groupBy("bucket").applyInArrow(_compare_suffixes(length, buckets, room), packed)
+    entries = grouped.cogroup(asked).applyInArrow(_dictionary(length, buckets, room, most), packed)
+    partial = entries.groupBy("bucket").applyInArrow(_compare_suffixes(length, buckets, room, most), packed)
     every = places.where("triggers is null").union(partial).groupBy("bucket")
     kinds = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>, kept string"
     return grouped.cogroup(every).applyInArrow(_cut(with_text), StructType([texts.schema["row"], *StructType.fromDDL(kinds)]))
