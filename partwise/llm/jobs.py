@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from partwise.llm.html_text import learn_layouts, main_text
 from partwise.llm.language import identify_languages, learn_languages
 from partwise.llm.near_copies import near_copy_groups
 from partwise.llm.repeats import remove_repeats
+from partwise.llm.source_divergence import source_divergence
 from partwise.llm.tables import read_input
 from partwise.llm.token_counts import count_tokens
 from partwise.llm.token_files import read_token_files, write_token_files
 from partwise.llm.top_products import scaled, top_products
 from partwise.llm.toxicity import learn_toxicity, score_toxicity
 from partwise.llm.unigram import encode_pieces, load_model
+from partwise.llm.word_bpe import decode_words, encode_words
 from partwise.session import scratch_path
 
 
@@ -88,6 +91,20 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row.doc_id", "ids", F.size("ids").alias("n_tokens"), "restored")
 
 
+def merged_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-pair tokens of each document with word ends marked: number, ids and decoded text as digests."""
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
+    found = decode_words(encode_words(read_input(spark, data_dir, "documents").select("doc_id", "text"), definition), definition)
+    return found.select(
+        "row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from that of every other, and the terms that set it apart."""
+    return source_divergence(read_input(spark, data_dir, "documents"), least_docs=3, top_terms=200)
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others, exactly."""
     vectors = read_input(spark, data_dir, "embeddings").select("vec_id", scaled(F.col("embedding")).alias("vector"))
