@@ -20,7 +20,7 @@ from partwise.llm.token_files import read_token_files, write_token_files
 from partwise.llm.top_products import scaled, top_products
 from partwise.llm.toxicity import learn_toxicity, score_toxicity
 from partwise.llm.unigram import encode_pieces, load_model
-from partwise.llm.word_bpe import decode_words, encode_words
+from partwise.llm.word_bpe import encode_words
 from partwise.session import scratch_path
 
 
@@ -94,7 +94,7 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-pair tokens of each document with word ends marked: number, ids and decoded text as digests."""
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
-    found = decode_words(encode_words(read_input(spark, data_dir, "documents").select("doc_id", "text"), definition), definition)
+    found = encode_words(read_input(spark, data_dir, "documents").select("doc_id", "text"), definition, decode=True)
     return found.select(
         "row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -24,7 +24,7 @@ from partwise.llm.words import byte_table, lower_ascii, text_slices, word_spans
 #: Bytes of the shortest prefixes; each level has twice as many as the one before.
 SHORTEST = 4
 #: Bytes of text that a task counts together.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 16 << 20
 #: Shares are parts of this whole, so that all arithmetic is on integers.
 WHOLE = 1_000_000_000
 
@@ -92,7 +92,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count():
         table = pa.Table.from_batches(held).combine_chunks()
         langs, sources = (table.column(c).combine_chunks() for c in ("lang", "source"))
-        for first, data, offsets in text_slices(table.column("text"), 2 * RUN_BYTES):
+        for first, data, offsets in text_slices(table.column("text"), RUN_BYTES + (RUN_BYTES >> 1)):
             n = len(offsets) - 1
             yield from _tally_run(langs.slice(first, n), sources.slice(first, n), data, offsets)
 

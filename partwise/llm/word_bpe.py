@@ -116,38 +116,53 @@ def check_definition(definition: str) -> None:
         raise ValueError(f"not a plain vocabulary of merges between words: {odd or model['type']}")
 
 
+def _strings(definition: str) -> dict[int, str]:
+    """Vocabulary strings by id, with those of special tokens."""
+    settings = json.loads(definition)
+    return {i: s for s, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+
+
+def _join(strings: dict[int, str], ids: np.ndarray) -> str:
+    return " ".join(filter(None, map(strings.get, ids.tolist())))
+
+
 def _encode(definition: str, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder, strings = _encoder(definition), _strings(definition) if "decoded" in schema.names else None
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 ids, at = encoder.encode(data, offsets)
                 raw = pa.py_buffer(ids.astype("<u4", copy=False).tobytes())
                 stored = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((4 * at).astype(np.int32).tobytes()), raw])
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, len(at) - 1), stored], schema=schema)
+                columns = [batch.column("row").slice(first, len(at) - 1), stored]
+                if strings:
+                    columns.append(pa.array([_join(strings, ids[a:b]) for a, b in zip(at[:-1], at[1:])], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return run
 
 
-def encode_words(docs: DataFrame, definition: str) -> DataFrame:
+def encode_words(docs: DataFrame, definition: str, decode: bool = False) -> DataFrame:
     """Encode ``text`` of every row by the vocabulary ``definition``, the content of a tokenizers JSON file.
 
     Returns ``row`` (all columns as they came, whatever their names) and ``ids``,
     as little-endian unsigned 32-bit integers. Nothing is added to a text, cut or
     filled up; the strings of special tokens in it give these tokens. Null and
-    empty texts have no ids. Repeated rows stay, each with its ids.
+    empty texts have no ids. Repeated rows stay, each with its ids. With ``decode``,
+    the ids are decoded at once, as by :func:`decode_words`.
     """
     check_definition(definition)
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col("text").cast("string").alias("text"))
-    out = rows.select("row", F.lit(b"").alias("ids")).schema
+    out = rows.select("row", F.lit(b"").alias("ids"), *[F.lit("").alias("decoded")] * decode).schema
     return rows.mapInArrow(_encode(definition, to_arrow_schema(out)), out)
 
 
-def _decode(strings: dict[int, str], schema: pa.Schema):
+def _decode(definition: str, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings = _strings(definition)
         # few rows at a time, as their ids and texts are there more than once
         for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
-            texts = [" ".join(filter(None, map(strings.get, np.frombuffer(ids or b"", "<u4").tolist()))) for ids in batch.column("ids").to_pylist()]
+            texts = [_join(strings, np.frombuffer(ids or b"", "<u4")) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("ids"), pa.array(texts, pa.string())], schema=schema)
 
     return run
@@ -161,8 +176,6 @@ def decode_words(encoded: DataFrame, definition: str) -> DataFrame:
     ids are skipped, and no ids give an empty text.
     """
     check_definition(definition)
-    settings = json.loads(definition)
-    strings = {i: s for s, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
     rows = encoded.select("row", "ids")
     out = rows.withColumn("decoded", F.lit("")).schema
-    return rows.mapInArrow(_decode(strings, to_arrow_schema(out)), out)
+    return rows.mapInArrow(_decode(definition, to_arrow_schema(out)), out)
