@@ -10,6 +10,7 @@ from partwise.operators import history as H
 from partwise.operators.ddl import restore_tables
 from partwise.plans.windows import job_window_plan
 from partwise.session import scratch_path
+from partwise.sources.logs import read_log_files
 
 _TARGET = "lower(trim(parameters['db'] || '.' || parameters['table_name']))"
 _DISTINCT_MANIFESTS = "(SELECT DISTINCT * FROM run_manifests)"
@@ -51,6 +52,16 @@ FROM (SELECT DISTINCT * FROM run_logs)
 """
 
 
+def ingest_log_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load the raw JSON logs below ``folder`` into an event table and a table of broken files; returns both."""
+    ws = workspace(spark, "run_log_files")
+    stored = []
+    for name, rows in zip(("events", "broken_files"), read_log_files(spark, folder)):
+        rows.write.parquet(ws.path(name))
+        stored.append(spark.read.schema(rows.schema).parquet(ws.path(name)))
+    return stored[0], stored[1]
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: partitions attempted, succeeded and failed, seconds, errors, status."""
     (results,) = tables(spark, data_dir, "run_partition_results")

@@ -11,12 +11,18 @@ from partwise.jobs.common import tables, workspace
 from partwise.operators import ingest as I
 
 
-def _ingest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def ingested_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Load a raw feed into a table of its own and return that table's name."""
     (df,) = tables(spark, data_dir, name)
     rule = I.RULES[name]
     ws = workspace(spark, f"{name}_ingest")
     target = ws.target(name, rule.keys)
-    return I.ingest(spark, df, rule, target, ws.path("quarantine"), batch=dt.date.today().strftime("%Y%m%d"))
+    I.ingest(spark, df, rule, target, ws.path("quarantine"), batch=dt.date.today().strftime("%Y%m%d"))
+    return target.name
+
+
+def _ingest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.table(ingested_table(spark, data_dir, name))
 
 
 def orders_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

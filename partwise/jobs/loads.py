@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from partwise.functions.keys import valid_day_key
 from partwise.jobs.common import day_keys, tables, workspace
 from partwise.operators import loads as L
+from partwise.operators.readiness import newest_partitions
 from partwise.operators.runs import JobSpec, SourceSpec, latest_key, run_load, save_run
 from partwise.operators.sqltemplate import run_template
 from partwise.operators.workloads import approved_sales, copy_days, customer_view
 from partwise.sources import read_table
+from partwise.sources.catalog import catalog_partitions
 
 # Window of the daily customer view: run date 2024-03-10, reprocessing the five
 # days before it.
@@ -62,12 +64,14 @@ CUSTOMER_VIEW_BACKFILL_SQL = _customer_view_sql("20240101", "20240331")
 
 
 def _view_job(
-    spark: SparkSession, data_dir: str, label: str, start_key: str | None = None, end_key: str | None = None
+    spark: SparkSession,
+    sources: dict[str, DataFrame],
+    label: str,
+    latest: dict[str, dict[str, str] | None],
+    start_key: str | None = None,
+    end_key: str | None = None,
 ) -> tuple[str, str]:
     """Load the customer view for a window; returns the target's name and the run-history folder."""
-    orders, billing, ships, clicks = tables(
-        spark, data_dir, "tb_pedidos", "tb_faturamento_cliente", "tb_logistica", "tb_clickstream"
-    )
     ws = workspace(spark, label)
     spec = JobSpec(
         name=label,
@@ -81,19 +85,35 @@ def _view_job(
         transform_text=CUSTOMER_VIEW_TEXT,
         sources=_VIEW_SOURCES,
     )
-    latest = {s.table: latest_key(df, s.key_names) for s, df in zip(_VIEW_SOURCES, (orders, billing, ships, clicks))}
-    outcome = run_load(spark, spec, lambda keys: customer_view(orders, billing, ships, clicks, keys), latest)
+    outcome = run_load(spark, spec, lambda keys: customer_view(*(sources[s.table] for s in _VIEW_SOURCES), keys), latest)
     save_run(outcome, ws.path("history"))
     return spec.target.name, ws.path("history")
 
 
+def _view_of_folder(spark: SparkSession, data_dir: str, label: str, **window: str) -> tuple[str, str]:
+    """The view over plain files, whose newest keys only their rows can tell."""
+    sources = {s.table: read_table(spark, data_dir, s.table) for s in _VIEW_SOURCES}
+    return _view_job(spark, sources, label, {s.table: latest_key(sources[s.table], s.key_names) for s in _VIEW_SOURCES}, **window)
+
+
+def customer_view_of_tables(spark: SparkSession, catalog: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Daily customer view over partitioned tables; returns the view and the manifest of the run.
+
+    ``catalog`` gives the table for each of the four sources. Their newest partitions
+    come from the catalog, and of their rows only those of the window are read.
+    """
+    latest = newest_partitions(catalog_partitions(spark, catalog), {name: name for name in catalog})
+    name, history = _view_job(spark, {s: spark.table(table) for s, table in catalog.items()}, "customer_view_tables", latest)
+    return spark.table(name), read_table(spark, history, "run_manifests")
+
+
 def customer_view_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily customer view for run date 2024-03-10 with a five-day lookback.
 
     Creates the target on first run, replaces only the six window partitions,
     records per-partition results and a run manifest, and returns the table.
     """
-    return spark.table(_view_job(spark, data_dir, "customer_view")[0])
+    return spark.table(_view_of_folder(spark, data_dir, "customer_view")[0])
 
 
 def left_join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +126,7 @@ def left_join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_view_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer view rebuilt for every day of 2024-01-01 to 2024-03-31 in one backfill."""
-    return spark.table(_view_job(spark, data_dir, "customer_view_backfill", start_key="20240101", end_key="20240331")[0])
+    return spark.table(_view_of_folder(spark, data_dir, "customer_view_backfill", start_key="20240101", end_key="20240331")[0])
 
 
 # Approved sales of 2024-03-05 to 2024-03-08, one row per distinct sale.
@@ -387,7 +407,7 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     and each declared source with its newest partition at run time; it is
     flattened here to one row with the sources as ``table=latest`` text.
     """
-    _, history = _view_job(spark, data_dir, "customer_view_manifest")
+    _, history = _view_of_folder(spark, data_dir, "customer_view_manifest")
     sources = F.array_join(
         F.transform("lineage.upstream_sources", lambda s: F.concat(s["table"], F.lit("="), F.coalesce(_spec_text(s["partition_value"]), F.lit("")))), ";"
     )

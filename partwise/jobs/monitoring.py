@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partwise.functions.keys import DEFAULT_PARTITION, key_date, valid_day_key
-from partwise.jobs.common import tables
+from partwise.jobs.common import tables, workspace
+from partwise.operators.loads import first_load
 from partwise.operators.readiness import normalize_name
+from partwise.sources.catalog import table_storage
 
 #: Partition columns of the daily and monthly sources.
 SOURCE_KEYS = {
@@ -160,3 +162,11 @@ WITH rows AS (
   SELECT *, row_number() OVER (PARTITION BY id_transacao ORDER BY anomesdia, valor_venda DESC, categoria NULLS LAST) AS n FROM rows)
 SELECT substr(anomesdia, 1, 6) AS anomes, categoria, count(*) AS n_sales, sum(valor_venda) AS revenue FROM once WHERE n = 1 GROUP BY 1, 2
 """
+
+
+def table_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, files and bytes of each partition of the click table, loaded as received."""
+    (clicks,) = tables(spark, data_dir, "tb_clickstream")
+    target = workspace(spark, "table_storage").target("clicks_stored", SOURCE_KEYS["tb_clickstream"])
+    first_load(spark, clicks, target)
+    return table_storage(spark, target.name)

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partwise.jobs.common import tables
+from partwise.jobs.common import tables, workspace
+from partwise.jobs.ingest import ingested_table
 from partwise.operators import readiness as R
+from partwise.operators.ingest import RULES
+from partwise.operators.sqlsources import source_snapshot, sql_sources
 from partwise.session import shared_dir
+from partwise.sources.catalog import catalog_partitions, partition_columns
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +61,24 @@ def partition_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.partition_gap_report(listing)
 
 
+def sql_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that each job's SQL reads, declared or not, with their keys and newest partition in the catalog.
+
+    The raw feeds are ingested first and stand in the catalog as ``raw_db``. What
+    cannot be reported in a row is kept in a table of problems: sources that the
+    catalog lacks, and jobs whose SQL cannot be parsed.
+    """
+    (jobs,) = tables(spark, data_dir, "job_specs")
+    catalog = {f"raw_db.{name}": ingested_table(spark, data_dir, name) for name in RULES}
+    keys = spark.createDataFrame(
+        [(name, "/".join(k for k, _ in partition_columns(spark, table))) for name, table in catalog.items()], "source_table string, partition_keys string")
+    found, faulty = sql_sources(jobs)
+    absent = found.join(keys, "source_table", "left_anti").select("job_id", "source_table", F.lit("not in the catalog").alias("problem"))
+    problems = absent.unionAll(faulty.select("job_id", F.lit(None).cast("string"), "error"))
+    problems.write.parquet(workspace(spark, "sql_sources").path("problems"))
+    return source_snapshot(jobs, found, catalog_partitions(spark, catalog), keys)
+
+
 # One row per distinct table, spec and key part, in plain SQL.
 PARTITION_INVENTORY_SQL = """
 WITH l AS (

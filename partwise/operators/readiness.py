@@ -94,6 +94,16 @@ def latest_partition(listing: DataFrame) -> DataFrame:
     )
 
 
+def newest_partitions(listing: DataFrame, tables: dict[str, str]) -> dict[str, dict[str, str] | None]:
+    """Newest partition of a job's sources, as its manifest records them; none where nothing is listed.
+
+    ``tables`` gives the name in the listing for each source. No source is read.
+    """
+    listed = listing.where(normalize_name("table_name").isin(list(tables.values())))
+    latest = {r.table_name: dict(part.split("=", 1) for part in r.latest_spec.split("/")) for r in latest_partition(listed).collect()}
+    return {source: latest.get(name) for source, name in tables.items()}
+
+
 def declared_sources(jobs: DataFrame) -> DataFrame:
     """``job_id, source_table, key_names, lag`` per declared source, names normalised."""
     return jobs.select("job_id", F.explode("sources").alias("s")).select(
