@@ -25,8 +25,8 @@ SAMPLE_TEXTS = 20_000
 SHORTEST, LONGEST = 4, 12
 #: Log-likelihood ratio from which a term counts as typical of toxic texts.
 EVIDENCE = 25.0
-#: Phrases in which a term is harmless.
-EXCEPTIONS = ("trash can", "trash bin", "clown fish", "circus clown")
+#: Clean texts with a phrase from which it counts as harmless, if toxic texts lack it.
+HARMLESS = 3
 
 # letters of other scripts that look like Latin ones, digits and signs that stand for letters
 _ALIKE = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s", "ј": "j", "һ": "h", "ԁ": "d",
@@ -45,7 +45,7 @@ class ToxicityModel:
     """Terms with weights, exception phrases, and the curve from density to score."""
 
     terms: dict[str, float]
-    exceptions: tuple[str, ...] = EXCEPTIONS
+    exceptions: tuple[str, ...] = ()
     slope: float = 1.0
     offset: float = 0.0
 
@@ -78,12 +78,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * density + self.offset)))
 
 
-def _likelihood_ratio(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+def _likelihood_ratio(toxic: Column, clean: Column, share: float) -> Column:
     """Twice the log-likelihood gained by a term's own share of toxic texts over the common one."""
-    n = toxic + clean
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(toxic > 0, toxic * np.log(toxic / (n * share)), 0) + np.where(clean > 0, clean * np.log(clean / (n * (1 - share))), 0)
-    return np.where(toxic > n * share, 2 * gain, 0)
+    def gain(part: Column, expected: float) -> Column:
+        return F.when(part > 0, part * F.log(part / ((toxic + clean) * expected))).otherwise(0.0)
+
+    return 2 * (gain(toxic, share) + gain(clean, 1 - share))
 
 
 def _lexicon(texts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
@@ -93,32 +93,52 @@ def _lexicon(texts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     starts = counts.select("t", "c", F.explode(F.transform(
         F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST))), lambda n: F.substring("word", 1, n))).alias("term"))
     often = starts.groupBy("term").agg(F.sum("t").alias("t"), F.sum("c").alias("c")).where((F.col("t") >= 3) & (F.col("t") / toxic > 10 * F.col("c") / max(clean, 1)))
-    found = often.orderBy(F.desc("t"), "term").limit(50_000).toPandas()
-    found = found[_likelihood_ratio(found.t.to_numpy(float), found.c.to_numpy(float), toxic / (toxic + clean)) >= EVIDENCE]
+    # a sample of texts has few terms with so much evidence
+    found = often.where(_likelihood_ratio(F.col("t"), F.col("c"), toxic / (toxic + clean)) >= EVIDENCE).toPandas()
     rows = {r.term: (r.t, r.c) for r in found.itertuples()}
     longer = {term[:-1] for term, (t, _) in rows.items() if term[:-1] in rows and t >= 0.9 * rows[term[:-1]][0]}
     terms = {x: v for x, v in rows.items() if x not in longer}
     return {x: float(np.log((t + 0.5) / (toxic + 1) * (clean + 1) / (c + 0.5))) for x, (t, c) in terms.items() if not any(x[:n] in terms for n in range(SHORTEST, len(x)))}
 
 
+def _neighbours() -> Column:
+    """Pairs ``a, b`` of neighbouring words of ``text``; the last word has none after it."""
+    words = F.split("text", r"[^\p{L}]+")
+    return F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
+
+
+def _harmless_phrases(texts: DataFrame, terms: Iterable[str]) -> tuple[str, ...]:
+    """Pairs of neighbouring words with a term in them that clean texts have and toxic ones do not."""
+    if not terms:
+        return ()
+    pairs = texts.select("toxic", F.explode(F.array_distinct(F.transform(_neighbours(), lambda p: F.concat_ws(" ", p["a"], p["b"])))).alias("phrase"))
+    counts = pairs.where(F.col("phrase").rlike(r"(^| )(" + "|".join(sorted(terms)) + ")")).groupBy("phrase").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    return tuple(sorted(r.phrase for r in counts.where((F.col("t") == 0) & (F.col("n") >= HARMLESS)).collect()))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, matched by doc_id.
 
-    About ``SAMPLE_TEXTS`` labelled rows are used. Texts with one opening count
-    once, so that copies do not make their words look typical. Without toxic texts
-    the lexicon is empty and every score low.
+    About ``SAMPLE_TEXTS`` labelled rows are used. Near copies count once, so that
+    they do not make their words look typical: of texts with the same smallest hash
+    over all pairs of words, one is taken. A common header rarely has that pair, so
+    texts that share one still count. Exception phrases are learned as
+    well: pairs of words that hold a term and stand in clean texts only. Without
+    toxic texts the lexicon is empty and every score low.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)").distinct()
     share = min(1.0, SAMPLE_TEXTS / max(known.count(), 1))
     # so few rows may be sent to every task
     chosen = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
     texts = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(chosen, "doc_id").select("toxic", folded(F.col("text")).alias("text"))
-    texts = texts.groupBy(F.substring("text", 1, 40).alias("opening")).agg(F.min_by(F.struct("toxic", "text"), F.xxhash64("text")).alias("one")).select("one.*").persist()
+    alike = F.array_min(F.transform(_neighbours(), lambda p: F.xxhash64(p["a"], p["b"])))
+    texts = texts.groupBy(alike.alias("alike")).agg(F.min_by(F.struct("toxic", "text"), F.xxhash64("text")).alias("one")).select("one.*").persist()
     try:
         clean, toxic = (texts.where(F.col("toxic") == k).count() for k in (0, 1))
         if not toxic:
             return ToxicityModel({}, offset=-5.0)
-        model = ToxicityModel(_lexicon(texts, toxic, clean))
+        terms = _lexicon(texts, toxic, clean)
+        model = ToxicityModel(terms, _harmless_phrases(texts, terms))
         seen = texts.select(F.col("toxic").alias("row"), "text").mapInArrow(_measure(model, None), "row int, density double, score double, n_terms long").toPandas()
         return ToxicityModel(model.terms, model.exceptions, *_logistic(seen.density.to_numpy(), seen.row.to_numpy()))
     finally:
@@ -154,7 +174,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score ``text`` of every row.
 
     Returns ``row`` (all columns as they came), ``density``, ``score`` (0 to 1) and
-    ``n_terms``, the number of terms that count. Null texts count as empty.
+    ``n_terms``, the number of terms that count. Null texts count as empty, and
+    repeated rows stay, with equal scores.
     """
     text = F.coalesce(folded(F.col("text").cast("string")), F.lit(""))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text.alias("text"))
