@@ -37,12 +37,18 @@ _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
 
 
-def ngrams(data: np.ndarray) -> np.ndarray:
-    """Number of the hashed three bytes that end at each place of a buffer."""
+def ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of the hashed three bytes that end at each place of a buffer; before each text there are blanks."""
     x = _FOLD[data].astype(np.uint32)
-    joined = x.copy()
-    joined[1:] += x[:-1] << np.uint32(8)
-    joined[2:] += x[:-2] << np.uint32(16)
+    starts = offsets[:-1][offsets[:-1] < len(x)]
+
+    def shifted(a: np.ndarray) -> np.ndarray:
+        out = np.roll(a, 1)
+        out[starts] = 32
+        return out
+
+    before = shifted(x)
+    joined = x + (before << np.uint32(8)) + (shifted(before) << np.uint32(16))
     return (joined * np.uint32(2654435761)) >> np.uint32(32 - (FEATURES.bit_length() - 1))
 
 
@@ -68,7 +74,7 @@ class LanguageModel:
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability of each language for each text in a buffer."""
-        found = np.minimum(ngrams(data), FEATURES - 1)
+        found = np.minimum(ngrams(data, offsets), FEATURES - 1)
         n = np.diff(offsets)
         margins = np.zeros((len(n), len(self.weights)))
         full = n > 0
@@ -87,7 +93,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column("lang").to_pylist()
         for first, data, offsets in text_slices(batch.column("text")):
-            found = ngrams(data)
+            found = ngrams(data, offsets)
             for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
                 total = totals.setdefault(names[first + i], np.zeros(FEATURES, np.float32))
                 # a long text counts as one of EVIDENCE n-grams, so that no single one rules
@@ -150,7 +156,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns ``row`` (all columns as they came), ``lang_pred``, ``score`` (0 to 1)
     and ``ambiguous``. Texts that are null or have no letter get ``und``, score 0,
-    and count as ambiguous, as do all texts when the model knows no language.
+    and count as ambiguous, as do all texts when the model knows no language. Of
+    equally likely languages the first by name is taken. A text's result depends on
+    nothing but the text, so repeated rows have equal ones.
     """
     text = F.col("text").cast("string")
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
