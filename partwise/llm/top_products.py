@@ -36,11 +36,11 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 class TopProducts:
     """The ``k`` best vectors for each query among those seen so far; of equal scores the smaller id wins."""
 
-    def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int) -> None:
-        self.queries, self.ids, self.k = queries, ids, k
+    def __init__(self, queries: np.ndarray, k: int) -> None:
+        self.queries, self.k = queries, k
         self.lengths = np.sqrt((queries.astype(float) ** 2).sum(1))
-        self.scores = np.full((len(ids), k), np.iinfo(np.int64).min)
-        self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+        self.scores = np.full((len(queries), k), np.iinfo(np.int64).min)
+        self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         unit = queries / np.maximum(self.lengths, 1)[:, None]
         self.focus = np.argsort(-np.abs(unit), axis=1)[:, :FOCUS]
         self.angles = np.arccos(np.clip(np.take_along_axis(unit, self.focus, 1), -1, 1))
@@ -68,7 +68,7 @@ class TopProducts:
                 self._merge(rows, ids[some], _products(self.queries[rows], vectors[some]))
 
     def _merge(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        good = (scores >= self.scores[rows, -1:]) & (ids[None, :] != self.ids[rows, None])
+        good = scores >= self.scores[rows, -1:]
         for i in np.flatnonzero(good.any(1)).tolist():
             row, new = rows[i], np.flatnonzero(good[i])
             every, names = np.r_[self.scores[row], scores[i, new]], np.r_[self.found[row], ids[new]]
@@ -76,7 +76,7 @@ class TopProducts:
             self.scores[row], self.found[row] = every[order], names[order]
 
 
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_FOUND = pa.schema([("query", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64()), ("own", pa.bool_())])
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -87,15 +87,18 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return out
 
 
-def _search(queries: np.ndarray, ids: np.ndarray, k: int):
+def _search(queries: np.ndarray, ids: np.ndarray, first: int, k: int):
+    """Best vectors for a block of queries, numbered from ``first``; each query's own row is one of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = TopProducts(queries, ids, k)
+        best = TopProducts(queries, k + 1)
         for batch in batches:
             names, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"), queries.shape[1])
             for at in range(0, len(names), BUCKET):
                 best.add(names[at : at + BUCKET], vectors[at : at + BUCKET])
         rows, ranks = np.nonzero(best.found != np.iinfo(np.int64).max)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(best.found[rows, ranks]), pa.array(best.scores[rows, ranks])], schema=_FOUND)
+        found, scores = best.found[rows, ranks], best.scores[rows, ranks]
+        own = (found == ids[rows]) & (scores == (queries * queries).sum(1)[rows])
+        yield pa.RecordBatch.from_arrays([pa.array(first + rows), pa.array(ids[rows]), pa.array(found), pa.array(scores), pa.array(own)], schema=_FOUND)
 
     return run
 
@@ -107,26 +110,31 @@ def scaled(vector: Column, factor: int = 1024) -> Column:
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` vectors with the largest inner product for each query, without the query's own id.
+    """The ``k`` vectors with the largest inner product for each query, without the query's own row.
 
     Both frames have ``vec_id`` and ``vector``, a list of integers; rows where one
     is null take no part, and a shorter list counts as continued with zeros.
     Returns ``query_id, rank, vec_id, score``. Equal scores go by the smaller
-    vec_id. A repeated vec_id is found as often as it is there, and asks once.
+    vec_id. Rows with a repeated vec_id each ask, and each is found, also by the
+    others. A query is expected among the vectors; one row with its id and its
+    product with itself is taken for its own.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>")).where("vec_id is not null and vector is not null")
 
-    vectors, queries = clean(vectors), clean(queries).dropDuplicates(["vec_id"])
+    vectors, queries = clean(vectors), clean(queries)
     count, size = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     dealt = vectors.withColumn("length", length).repartitionByRange(count // TASK_VECTORS + 1, F.desc("length")).sortWithinPartitions(F.desc("length")).drop("length")
-    found = None
+    found, first = None, 0
     for ids, block in _blocks(queries, max(size or 0, 1)):
-        part = dealt.mapInArrow(_search(block, ids, k), "query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        part = dealt.mapInArrow(_search(block, ids, first, k), "query long, query_id long, vec_id long, score long, own boolean")
+        found, first = part if found is None else found.union(part), first + len(ids)
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumns({"place": F.row_number().over(order), "owned": F.sum(F.col("own").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))})
+    # the first row that can be the query's own leaves, and those after it move up
+    others = ranked.where(~F.col("own") | (F.col("owned") > 1)).withColumn("rank", F.col("place") - F.least("owned", F.lit(1)).cast("int"))
+    return others.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _blocks(queries: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -141,3 +141,50 @@ def test_gradients_equal_differences():
             below = loss()
             weights[at] = kept
             assert abs((above - below) / 2e-5 - gradient[at]) < 1e-6
+
+
+def test_a_common_header_hides_no_insult(spark):
+    chance = random.Random(5)
+    docs = []
+    for i in range(400):
+        words = made_text(chance, "aa", 30).split()
+        if i % 4 == 0:  # made-up insults
+            words.insert(9, chance.choice(["gronkel", "blarfig"]))
+        docs.append((i, "THIS MESSAGE WAS SENT BY THE BOARD OF A CLUB\n" + " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs, docs)
+    found = toxicity.score_toxicity(docs, model).collect()
+    assert [int(r.score >= 0.7) for r in found] == [r.row.toxic for r in found]
+
+
+def test_phrases_of_clean_texts_are_exceptions(spark):
+    chance = random.Random(6)
+    insult = lambda i: {0: "you gronkel", 1: "the gronkel bird"}.get(i % 8, "")
+    docs = [(i, f"{made_text(chance, 'bb', 15)} {insult(i)} {made_text(chance, 'bb', 15)}", int(i % 8 == 0)) for i in range(0, 1600)]
+    docs = [d for d in docs if d[0] % 8 != 1 or d[0] < 60]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(frame, frame)
+    assert "gronkel bird" in model.exceptions
+    assert all(r.score < 0.7 for r in toxicity.score_toxicity(frame.where("doc_id % 8 = 1"), model).collect())
+
+
+def test_a_language_depends_on_the_text_alone():
+    chance = random.Random(7)
+    texts = [x.encode() for lang in SYLLABLES for n in (0, 1, 2, 9) for x in (made_text(chance, lang, n), made_text(chance, lang, n)[:1])]
+    model = language.LanguageModel(["a", "b"], language.codewords(2), np.random.default_rng(1).normal(size=(1, language.FEATURES)).astype(np.float32))
+
+    def scores(some):
+        return model.scores(np.frombuffer(b"".join(some), np.uint8), np.cumsum([0, *map(len, some)])).tolist()
+
+    alone = [scores([t])[0] for t in texts]
+    assert scores(texts) == alone and scores(texts[::-1]) == alone[::-1]
+
+
+def test_rows_with_one_id_are_searched_and_found_apart(spark):
+    rows = [(100, [3, 0]), (100, [0, 5]), (7, [1, 1]), (7, [1, 1]), (9, [-2, 2])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<bigint>")
+    found = sorted(map(tuple, top_products.top_products(vectors, vectors.where("vec_id = 100"), 3).collect()))
+    assert found == sorted([(100, 1, 7, 3), (100, 2, 7, 3), (100, 3, 100, 0), (100, 1, 9, 10), (100, 2, 7, 5), (100, 3, 7, 5)])
+    twins = top_products.top_products(vectors, vectors.where("vec_id = 7"), 1).collect()
+    assert [tuple(r) for r in twins] == [(7, 1, 100, 5)] * 2
+    assert top_products.top_products(vectors.where("false"), vectors.where("false"), 3).count() == 0
