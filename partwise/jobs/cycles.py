@@ -61,7 +61,8 @@ def _run_jobs(spark: SparkSession, data_dir: str, chained: bool) -> DataFrame:
         style = job.key_style.strip().lower()
         spec = JobSpec(
             name=job.job_name or job.target,
-            target=ws.target(job.target.rpartition(".")[2], (style,)),
+            # tables of one name in different databases have folders of their own
+            target=ws.target(job.target, (style,)),
             key_style=style,
             as_of=job.as_of,
             lag=job.lag or 0,

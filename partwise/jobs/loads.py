@@ -391,7 +391,10 @@ def calendar_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     (orders,) = tables(spark, data_dir, "tb_pedidos")
     days = orders.where(valid_day_key("anomesdia")).groupBy(F.substring("anomesdia", 1, 6)).agg(F.max("anomesdia").alias("key"))
     target = workspace(spark, "calendar").target("calendar", ("anomesdia",))
-    for key in sorted(r.key for r in days.collect()):
+    keys = sorted(r.key for r in days.collect())
+    if not keys:  # an empty table still has the calendar's columns
+        L.create_table(spark, target, run_template(spark, CALENDAR_TEMPLATE, "20240101").schema)
+    for key in keys:
         month = run_template(spark, CALENDAR_TEMPLATE, key)
         if L.table_exists(spark, target.name):
             L.overwrite_partition(spark, month, target, {"anomesdia": key})

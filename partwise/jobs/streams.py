@@ -26,7 +26,7 @@ def run_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "run_error_stream")
     stream = stream_table(spark, data_dir, "run_logs")
     S.error_stream(spark, stream, ws.path("events"), ws.path("counts"), ws.path("progress")).awaitTermination()
-    counts = spark.read.schema(S.ERROR_COUNTS_SCHEMA).parquet(ws.path("counts"))
+    counts = S.stored_rows(spark, ws.path("counts"), S.ERROR_COUNTS_SCHEMA)
     return counts.select("target_table", "hour", "n_errors", "n_runs")
 
 
@@ -44,7 +44,7 @@ def orders_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "orders_stream")
     stream = stream_table(spark, data_dir, "tb_pedidos")
     S.order_totals_stream(spark, stream, ws.path("orders"), ws.path("totals"), ws.path("progress")).awaitTermination()
-    return spark.read.schema(S.ORDER_TOTALS_SCHEMA).parquet(ws.path("totals")).select(
+    return S.stored_rows(spark, ws.path("totals"), S.ORDER_TOTALS_SCHEMA).select(
         F.to_date("order_day", "yyyyMMdd").alias("day"), "n_orders", "revenue"
     )
 

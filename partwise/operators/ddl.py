@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.operators.history import manifest_target
+from partwise.session import scratch_path
 
 _COLUMN = re.compile(r"\s*`([^`]+)`\s+(\S.*?)\s*\Z", re.S)
 
@@ -52,7 +53,8 @@ def columns_of(ddl: str) -> list[TableColumn]:
 def restore_tables(spark: SparkSession, manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Create every target table from its newest recorded DDL; tables that exist stay as they are.
 
-    Returns the columns restored, and the targets whose DDL could not be read or
+    Each table gets a new folder, as files of the lost one may still lie where it
+    was. Returns the columns restored, and the targets whose DDL could not be read or
     used, with the reason.
     """
     order = F.struct(F.col("environment.start_at"), F.col("execution_id"), F.col("job_id"))
@@ -66,7 +68,9 @@ def restore_tables(spark: SparkSession, manifests: DataFrame) -> tuple[DataFrame
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
             listed = ", ".join(f"`{c.name}` {c.data_type}" for c in found)
             keys = ", ".join(f"`{c.name}`" for c in found if c.is_partition)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({listed}) USING parquet" + (f" PARTITIONED BY ({keys})" if keys else ""))
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({listed}) USING parquet"
+                + (f" PARTITIONED BY ({keys})" if keys else "") + f" LOCATION '{scratch_path(spark, target)}'")
             columns += [(target, i + 1, c.name, c.data_type, c.is_partition) for i, c in enumerate(found)]
         except Exception as error:
             unread.append((target, str(error)))

@@ -10,21 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 ERROR_LEVELS = ("ERROR", "CRITICAL")
 
 
+def _comparable(value: Column, kind: DataType) -> Column:
+    """``value`` with every map in it as sorted entries, since maps cannot be compared."""
+    if "map<" not in kind.simpleString():
+        return value
+    if isinstance(kind, MapType):
+        return F.array_sort(F.map_entries(value))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: _comparable(x, kind.elementType))
+    return F.when(value.isNotNull(), F.struct(*(_comparable(value[f.name], f.dataType).alias(f.name) for f in kind.fields)))
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Drop exact repeats, also for rows with maps, which are compared as sorted entries."""
-    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, MapType)]
-    nested = [f.name for f in df.schema.fields if f.name not in maps and "map<" in f.dataType.simpleString()]
-    if not maps and not nested:
-        return df.distinct()
-    keys = {f"_{c}": F.array_sort(F.map_entries(c)) for c in maps}
-    # text of structs that hold maps keeps microseconds, unlike their JSON
-    keys |= {f"_{c}": F.col(c).cast("string") for c in nested}
-    plain = [c for c in df.columns if c not in maps and c not in nested]
+    """Drop exact repeats, also for rows with maps; null and the text "null" are different."""
+    keys = {f"_{f.name}": _comparable(F.col(f.name), f.dataType) for f in df.schema.fields if "map<" in f.dataType.simpleString()}
+    plain = [c for c in df.columns if f"_{c}" not in keys]
     return df.withColumns(keys).dropDuplicates([*plain, *keys]).drop(*keys)
 
 

@@ -39,7 +39,7 @@ def _touched(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [r[0] for r in df.select(_key_text(keys)).distinct().collect()]
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows stored so far, or none before the first batch has written."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -135,7 +135,7 @@ def error_stream(
         days = _touched(errors, ["event_day"])
         if not days:
             return
-        stored = _stored(session, events_path, ERROR_EVENTS_SCHEMA).where(F.col("event_day").isin(days))
+        stored = stored_rows(session, events_path, ERROR_EVENTS_SCHEMA).where(F.col("event_day").isin(days))
         errors.join(stored, errors.columns, "left_anti").write.mode("append").partitionBy("event_day").parquet(
             events_path
         )
@@ -178,7 +178,7 @@ def order_totals_stream(
         days = _touched(orders, ["order_day"])
         if not days:
             return
-        stored = _stored(session, orders_path, ORDER_IDS_SCHEMA).where(F.col("order_day").isin(days))
+        stored = stored_rows(session, orders_path, ORDER_IDS_SCHEMA).where(F.col("order_day").isin(days))
         orders.join(stored.select("pedido_id", "order_day"), ["pedido_id", "order_day"], "left_anti").write.mode(
             "append"
         ).partitionBy("order_day").parquet(orders_path)

@@ -146,3 +146,38 @@ def test_approximate_quantiles_lie_among_the_values(spark, tmp_path):
     (row,) = analytics.approx_partition_time_quantiles(spark, str(tmp_path)).collect()
     found = sorted(v for v in tuple(row) if isinstance(v, float))
     assert [abs(v - w) <= 10 for v, w in zip(found, (500, 900, 990))] == [True] * 3
+
+
+def test_tables_of_one_name_in_two_databases_stay_apart(spark, tmp_path):
+    raw, key = "raw_db.tb_pedidos", ["anomesdia"]
+    sql = "SELECT pedido_id, anomesdia FROM {} WHERE anomesdia = '{{anomesdia}}'"
+
+    def job(i, target, query, source):
+        return (i, f"job{i}", None, target, "anomesdia", None, False, None, None, None, None, dt.date(2024, 3, 5), "by_value", query, [(source, key, None)])
+
+    put(spark, tmp_path, "load_jobs", [
+        job(1, "a_db.t", sql.format(raw) + " AND pedido_id = 'p0'", raw), job(2, "b_db.t", sql.format(raw) + " AND pedido_id > 'p0'", raw),
+        job(3, "c_db.a", sql.format("a_db.t"), "a_db.t"), job(4, "c_db.b", sql.format("b_db.t"), "b_db.t")])
+    put(spark, tmp_path, "partition_listing", [(raw, "anomesdia=20240305", ["string"], DAY)])
+    put(spark, tmp_path, "tb_pedidos", [(f"p{i}", "c", 1.0, 1, DAY, "20240305") for i in range(3)])
+    for name in ("tb_faturamento_cliente", "tb_logistica", "tb_clickstream", "tb_vendas_raw"):
+        put(spark, tmp_path, name, [])
+    # the last two jobs read what the first two have loaded
+    assert {r.job_id: r.n_rows for r in cycles.daily_load_cycle(spark, str(tmp_path)).collect()} == {1: 1, 2: 2, 3: 1, 4: 2}
+
+
+def test_jobs_without_input_rows_return_empty_tables(spark, tmp_path):
+    put(spark, tmp_path, "tb_pedidos", [])
+    put(spark, tmp_path, "run_logs", [("db/t/logs/log_1.json", DAY, "INFO", "l", "fine", "m")])
+    for job in (streams.run_error_stream, streams.orders_stream_daily_totals, loads.calendar_monthly_load):
+        assert job(spark, str(tmp_path)).collect() == []
+    assert "semana_ano" in loads.calendar_monthly_load(spark, str(tmp_path)).columns
+
+
+def test_records_differ_by_null_and_the_text_null(spark):
+    def record(value, params):
+        source = ("db", "t", value, "k", {"anomesdia": value}, 0)
+        return ("e", 1, "p", None, params, None, None, ("sql", [source]))
+
+    rows = [record(None, {"a": "1", "b": None}), record("null", {"a": "1", "b": None}), record(None, {"b": None, "a": "1"}), record(None, {"a": "1", "b": "null"})]
+    assert distinct_records(spark.createDataFrame(rows, SCHEMAS["run_manifests"])).count() == 3

@@ -51,3 +51,14 @@ def test_lost_tables_come_back_empty(spark):
     assert [r.column_name for r in columns.orderBy("position").collect()] == ["id", "price", "tags", "day"]
     assert spark.table(f"{db}.a").columns == ["id", "price", "tags", "day"] and spark.table(f"{db}.a").count() == 0
     assert {r.target_table for r in unread.collect()} == {f"{db}.b", f"{db}.c"}
+
+
+def test_files_of_a_lost_table_do_not_stop_its_return(spark):
+    db = unique_table_name("lost")
+    manifest = ("e", 1, "p", None, {"db": db, "table_name": "a"}, (None, None, None, DDL), None, None)
+    spark.sql(f"CREATE DATABASE {db}")
+    folder = spark.catalog.getDatabase(db).locationUri
+    spark.range(3).write.parquet(f"{folder}/a")
+    columns, unread = restore_tables(spark, spark.createDataFrame([manifest], SCHEMAS["run_manifests"]))
+    assert columns.count() == 4 and unread.count() == 0 and spark.table(f"{db}.a").count() == 0
+    assert spark.read.parquet(f"{folder}/a").count() == 3
