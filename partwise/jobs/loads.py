@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from partwise.functions.keys import valid_day_key
 from partwise.jobs.common import day_keys, tables, workspace
 from partwise.operators import loads as L
+from partwise.operators.journal import content_versions, journaled_load
 from partwise.operators.readiness import newest_partitions
 from partwise.operators.runs import JobSpec, SourceSpec, latest_key, run_load, save_run
 from partwise.operators.sqltemplate import run_template
-from partwise.operators.workloads import approved_sales, copy_days, customer_view
+from partwise.operators.workloads import approved_sales, copy_days, customer_view, shipped_orders
 from partwise.sources import read_table
 from partwise.sources.catalog import catalog_partitions
 
@@ -157,6 +158,19 @@ def sales_consolidation_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(spec.target.name)
 
 
+def reload_shipped_orders(spark: SparkSession, orders: DataFrame, shipments: DataFrame, target: L.Target, journal: str) -> DataFrame:
+    """Load orders with their shipments of the same day for 2024-01-01 to 2024-03-31, where a source has changed.
+
+    Returns each day with its rows and whether it was reloaded, skipped, or failed.
+    """
+    keys = day_keys("20240101", "20240331")
+    shipped = shipments.where(F.col("data").between("2024-01-01", "2024-03-31"))
+    versions = content_versions([(orders, F.col("anomesdia")), (shipped, F.replace("data", F.lit("-"), F.lit("")))], keys)
+    results = journaled_load(spark, target, keys, lambda ks: shipped_orders(orders, shipments, ks), journal, versions)
+    action = F.when(F.col("mode") == "skipped", "SKIPPED").when(F.col("status") == "Success", "RELOADED").otherwise("FAILED")
+    return results.select(F.col("partition").alias("anomesdia"), action.alias("action"), F.coalesce("rows_written", F.lit(0)).cast("long").alias("n_rows"))
+
+
 # Per-key copy of January 2024 orders, with the rows each key holds afterwards.
 BOUNDED_RANGE_BACKFILL_SQL = """
 WITH days AS (

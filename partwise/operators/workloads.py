@@ -52,7 +52,7 @@ def customer_view(
     skew_partitions: int | None = None,
 ) -> DataFrame:
     """Orders of each window day joined to that month's billing, that day's
-    shipments and that day's clicks (J2; J1 with ``how='left'``).
+    shipments and that day's clicks.
 
     Matching is on exact text: ``cliente_id`` and the billing month, ``pedido_id``
     and the ISO shipment day, ``cliente_id`` and the zero-padded click
@@ -111,6 +111,13 @@ def customer_view(
     return joined.select(*CUSTOMER_VIEW_COLUMNS)
 
 
+def shipped_orders(orders: DataFrame, shipments: DataFrame, day_keys: Sequence[str]) -> DataFrame:
+    """Every combination of an order of a window day with a shipment of that order on the same day."""
+    forms = _day_forms(day_keys)
+    days = shipments.where(F.col("data").isin(forms["data"])).withColumn("anomesdia", F.replace("data", F.lit("-"), F.lit("")))
+    return orders.where(F.col("anomesdia").isin(forms["anomesdia"])).join(days, ["pedido_id", "anomesdia"])
+
+
 def approved_sales(sales: DataFrame, day_keys: Sequence[str]) -> DataFrame:
     """Distinct approved sale rows of each window day (sales consolidation).
 
