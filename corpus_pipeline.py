@@ -3,6 +3,9 @@
 Every stage takes all rows that the one before it kept and returns the columns of
 ``documents``, but for the last, which adds the encoded text. Each result is
 written to the shared scratch folder, so a lost executor costs one stage at most.
+Rows with a null text, lang or source are taken like others: a null text is in no
+language and goes in the first stage. Repeated rows go with the near copies, if they
+have ids of their own. Further columns stay as they are; an empty table gives one.
 """
 
 from __future__ import annotations
@@ -45,16 +48,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item; shorter items mark no document."""
     found = benchmark_passages(docs, read_input(spark, sf_dir, "benchmark"), width=10)
-    return found.where(F.size("spans") == 0).select("row.*")
+    return found.where(~F.exists("spans", lambda s: s["end_word"] - s["first_word"] >= 10)).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the piece ids of each text, their number, and whether they decode to the same text."""
+    """Add the piece ids of each text, their number, and whether they decode to the same text.
+
+    Columns that had these names before are replaced.
+    """
     prepare(spark)
     model = load_model(tokenizer_file("piece_bpe_32k.model"))
-    return encode_pieces(docs, model, verify=True).select("row.*", "ids", F.size("ids").alias("n_tokens"), "restored")
+    added = {"ids": F.col("ids"), "n_tokens": F.size("ids"), "restored": F.col("restored")}
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
+    return encode_pieces(docs, model, verify=True).select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
 STAGES = [
