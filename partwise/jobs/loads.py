@@ -196,7 +196,7 @@ def bounded_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         end_key="20240131",
         transform_text="rows of tb_pedidos landing on the key's day",
     )
-    outcome = run_load(spark, spec, lambda keys: copy_days(orders, keys))
+    outcome = run_load(spark, spec, lambda keys: copy_days(orders, keys), journal=ws.path("journal"))
     save_run(outcome, ws.path("history"))
     return outcome.results.select(
         F.col("partition").alias("anomesdia"),

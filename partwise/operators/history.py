@@ -257,7 +257,7 @@ def metrics_reconciliation(manifests: DataFrame, results: DataFrame) -> DataFram
 
 
 def log_events(logs: DataFrame) -> DataFrame:
-    """Log events tagged with their run key and target table (H5 input)."""
+    """Log events tagged with their run key and target table."""
     last = F.element_at(F.split("log_file", "/"), -1)
     segments = F.split("log_file", "/")
     return logs.distinct().select(

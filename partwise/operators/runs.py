@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
-from typing import Callable, Sequence
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partwise.functions.keys import key_date
+from partwise.operators.journal import journaled_load
 from partwise.operators.loads import RESULT_SCHEMA, Target, load_partitions, table_exists
 from partwise.plans.windows import window_keys
 from partwise.sources.schemas import RUN_MANIFESTS
@@ -94,6 +95,8 @@ def run_load(
     approved: bool = True,
     keys: Sequence[str] | None = None,
     finished: Sequence[tuple] = (),
+    journal: str | None = None,
+    versions: Mapping[str, str] | None = None,
 ) -> RunOutcome:
     """Plan the window, load it, and describe the run.
 
@@ -101,7 +104,9 @@ def run_load(
     time, recorded in the manifest's lineage. A job that is not ``approved`` runs
     no query and writes no data, but has a manifest like any other. ``keys`` takes
     the place of the planned window. ``finished`` holds result rows of partitions
-    that an earlier run has loaded; they are not loaded again.
+    that an earlier run has loaded; they are not loaded again. With a ``journal``
+    folder, the window is loaded in batches and a later run of the same ``versions``
+    (by default, of the same bounds) goes on after the last one.
 
     An error outside of single partitions is a result row without a partition.
     """
@@ -112,7 +117,12 @@ def run_load(
             window = spec_window(spark, spec) if keys is None else window
             done = [r for r in finished if r[0] in window]
             left = [k for k in window if k not in {r[0] for r in done}]
-            rows = done + [tuple(r) for r in load_partitions(spark, spec.target, left, transform, placement=spec.placement).collect()]
+            if journal:
+                same = dict.fromkeys(left, f"{spec.start_key}-{spec.end_key}" if spec.start_key else spec.as_of.isoformat())
+                loaded = journaled_load(spark, spec.target, left, transform, journal, versions or same, placement=spec.placement).drop("version")
+            else:
+                loaded = load_partitions(spark, spec.target, left, transform, placement=spec.placement)
+            rows = done + [tuple(r) for r in loaded.collect()]
         except Exception as error:
             rows = [(None, None, "Failed", round((_now() - started).total_seconds(), 3), None, str(error))]
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from partwise.operators import loads as L
 from partwise.operators.journal import content_versions, journaled_load
+from partwise.operators.runs import JobSpec, run_load
 from partwise.session import unique_table_name
 
 KEYS = [f"2024010{i}" for i in range(1, 8)]
@@ -82,3 +84,25 @@ def test_a_lost_table_is_loaded_whole(spark, job, rows, tmp_path):
     elsewhere = L.Target(unique_table_name("other"), str(tmp_path / "other"), ("k",))
     found = journaled_load(spark, elsewhere, KEYS, lambda ks: rows, str(tmp_path / "journal"), dict.fromkeys(KEYS, "v1"))
     assert {r.mode for r in found.collect()} == {"first_load"}
+
+
+def test_a_backfill_goes_on_from_its_journal(spark, rows, tmp_path):
+    target = L.Target(unique_table_name("backfill"), str(tmp_path / "table"), ("anomesdia",))
+    orders, asked, broken = rows.withColumnRenamed("k", "anomesdia"), [], {KEYS[2]}
+
+    def copy(some):
+        asked.append(list(some))
+        if broken & set(some):
+            raise ValueError("no source")
+        return orders
+
+    def run(end_key):
+        spec = JobSpec("backfill", target, "anomesdia", dt.date(2024, 2, 1), start_key=KEYS[0], end_key=end_key)
+        asked.clear()
+        return {r.partition: r.status for r in run_load(spark, spec, copy, journal=str(tmp_path / "journal")).results.collect()}
+
+    assert run(KEYS[-1]) == dict.fromkeys(KEYS, "Success") | {KEYS[2]: "Failed"}
+    broken.clear()
+    assert run(KEYS[-1]) == dict.fromkeys(KEYS, "Success") and asked == [[KEYS[2]]]
+    # another range is another backfill
+    assert run(KEYS[1]) == dict.fromkeys(KEYS[:2], "Success") and asked == [KEYS[:2]]
