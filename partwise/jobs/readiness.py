@@ -55,6 +55,11 @@ def audit_folder(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/partwise/readiness_audit"
 
 
+def late_source_reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partitions to load again, as some of their sources arrived after they were loaded."""
+    return R.late_source_reloads(*tables(spark, data_dir, "run_partition_results", "job_specs", "partition_listing"))
+
+
 def partition_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions missing between each table's first and last registered partition."""
     (listing,) = tables(spark, data_dir, "partition_listing")

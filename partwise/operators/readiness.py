@@ -25,6 +25,7 @@ from partwise.functions.keys import (
     spec_date,
     spec_grain,
     spec_parts,
+    to_date_strict,
 )
 from partwise.plans.windows import plan_windows, steps_between, truncate_to_unit
 
@@ -188,21 +189,17 @@ def _canonical_spec(spec: Column, key_types: Column) -> Column:
     )
 
 
-def readiness_checks(jobs: DataFrame, listing: DataFrame) -> DataFrame:
-    """One check per target window key and declared source.
+def _expected_partitions(window: DataFrame, jobs: DataFrame, listing: DataFrame) -> DataFrame:
+    """Source partitions that target partitions need, with ``_match`` as the listing has them.
 
-    The key's first day is written in the source's key names, moved back by
-    the source's lag in the unit of its finest key, and looked up in the
-    listing (int-typed parts compared as integers). A source declared with
-    several lags or key names is checked for each.
+    ``window`` has ``job_id, target_partition, partition_date``. The key's first day
+    is written in the source's key names and moved back by the source's lag in the
+    unit of its finest key.
     """
-    window = plan_windows(jobs).where(F.col("partition_key").isNotNull()).select(
-        "job_id", F.col("partition_key").alias("target_partition"), "partition_date"
-    )
     sources = declared_sources(jobs).select("job_id", "source_table", "key_names", F.col("lag").alias("lag_applied")).distinct()
     rows = listing_rows(listing)
     types = rows.groupBy(F.col("table_name").alias("source_table")).agg(F.min("key_types").alias("key_types"))
-    checks = (
+    return (
         window.join(sources, "job_id")
         .join(types, "source_table", "left")
         .withColumn("_unit", _finest_unit(F.col("key_names")))
@@ -221,7 +218,20 @@ def readiness_checks(jobs: DataFrame, listing: DataFrame) -> DataFrame:
         )
         .withColumn("_match", _canonical_spec(F.col("expected_spec"), F.col("key_types")))
     )
-    registered = rows.select(
+
+
+def readiness_checks(jobs: DataFrame, listing: DataFrame) -> DataFrame:
+    """One check per target window key and declared source.
+
+    The source partition that the key needs is looked up in the listing (int-typed
+    parts compared as integers). A source declared with several lags or key names is
+    checked for each.
+    """
+    window = plan_windows(jobs).where(F.col("partition_key").isNotNull()).select(
+        "job_id", F.col("partition_key").alias("target_partition"), "partition_date"
+    )
+    checks = _expected_partitions(window, jobs, listing)
+    registered = listing_rows(listing).select(
         F.col("table_name").alias("source_table"),
         _canonical_spec(F.col("partition_spec"), F.col("key_types")).alias("_match"),
         F.lit(True).alias("_listed"),
@@ -236,6 +246,32 @@ def readiness_checks(jobs: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def late_source_reloads(results: DataFrame, jobs: DataFrame, listing: DataFrame) -> DataFrame:
+    """Partitions whose latest load came before one of their source partitions arrived.
+
+    A load's time is that in its execution id; a source partition arrives when the
+    catalog first lists it. Returns ``job_id, partition, loaded_at, ready_at`` (the last
+    arrival), ``n_late`` and ``n_missing``, the source partitions that came later and
+    those that are not there yet. Loads without a late one have no row, nor have
+    partitions whose name is no date.
+    """
+    at = F.try_to_timestamp(F.regexp_extract("execution_id", r"^exec_(\d{8}_\d{6})", 1), F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz")
+    done = results.where((F.col("status") == "Success") & F.col("partition").isNotNull())
+    loads = done.groupBy("job_id", F.col("partition").alias("target_partition")).agg(F.max(at).alias("loaded_at"))
+    key = F.col("target_partition")
+    forms = ((r"^\d{8}$", key, "yyyyMMdd"), (r"^\d{4}-\d\d-\d\d$", key, "yyyy-MM-dd"), (r"^\d{6}$", key, "yyyyMM"), (r"^\d{4}$", F.concat(key, F.lit("01")), "yyyyMM"))
+    day = F.coalesce(*(F.when(key.rlike(form), to_date_strict(text, pattern)) for form, text, pattern in forms))
+    loads = loads.withColumn("partition_date", day).where("partition_date is not null and loaded_at is not null")
+    arrived = listing.groupBy(
+        normalize_name("table_name").alias("source_table"), _canonical_spec(F.col("partition_spec"), F.col("key_types")).alias("_match")
+    ).agg(F.min("registered_at").alias("arrived_at"))
+    needed = _expected_partitions(loads, jobs, listing).join(arrived, ["source_table", "_match"], "left")
+    late = F.col("arrived_at") > F.col("loaded_at")
+    return needed.groupBy("job_id", F.col("target_partition").alias("partition"), "loaded_at").agg(
+        F.max("arrived_at").alias("ready_at"), F.count_if(late).alias("n_late"), F.count_if(F.col("arrived_at").isNull()).alias("n_missing")
+    ).where("n_late > 0").select("job_id", "partition", "loaded_at", "ready_at", "n_late", "n_missing")
+
+
 def readiness_verdict(jobs: DataFrame, checks: DataFrame) -> DataFrame:
     """APPROVED unless a check fails; jobs without checks are approved."""
     per_job = checks.groupBy("job_id").agg(

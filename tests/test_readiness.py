@@ -100,3 +100,23 @@ def test_gap_report(spark):
     )
     got = sorted((r.table_name, r.missing_day.isoformat()) for r in R.partition_gap_report(listing).collect())
     assert got == [("raw.d", "2024-01-02"), ("raw.d", "2024-01-03"), ("raw.m", "2024-02-01")]
+
+
+def test_loads_before_their_sources_are_planned_again(spark):
+    jobs = _jobs(spark, [("raw.daily ", ["anomesdia"], 0), ("raw.monthly", ["anomes"], 1), ("RAW.parts", ["ano", "mes"], 0)])
+    at = lambda day, hour=0: dt.datetime(2024, 3, day, hour)
+    listing = spark.createDataFrame([
+        ("raw.daily", "anomesdia=20240301", ["string"], at(5)), ("raw.daily", "anomesdia=20240301", ["string"], at(9)), ("raw.daily", "anomesdia=20240302", ["string"], at(2)),
+        ("raw.monthly", "anomes=202402", ["string"], at(1)), ("RAW.Parts", "ano=2024/mes=03", ["int", "int"], at(4, 7))], LISTING.replace("timestamp", "timestamp_ntz"))
+    row = lambda day, part, status="Success", job=1: (f"exec_202403{day}_120000", job, part, status)
+    results = spark.createDataFrame([
+        row("02", "20240301"), row("04", "20240301"), row("04", "20240301"), row("08", "20240301", "Failed"), row("03", "20240302"), row("04", "20240303"),
+        row("02", "2024-03-01"), row("02", "202403"), row("02", "20240231"), row("02", "20240301x"), row("02", None), row("02", "20240301", job=9), row("01", "2024")],
+        "execution_id string, job_id bigint, partition string, status string")
+    found = {r.partition: tuple(r)[2:] for r in R.late_source_reloads(results, jobs, listing).collect()}
+    assert found == {
+        "20240301": (at(4, 12), at(5), 1, 0),  # loaded again after the parts had come, but before the day
+        "20240302": (at(3, 12), at(4, 7), 1, 0),
+        "2024-03-01": (at(2, 12), at(5), 2, 0),
+        "202403": (at(2, 12), at(5), 2, 0),
+    }
