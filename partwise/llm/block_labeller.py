@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from partwise.llm.html_blocks import Block
+from partwise.llm.html_blocks import Block, Element
 
 TAG_SIZE, WORD_SIZE, HIDDEN = 48, 8, 24
 INPUT = TAG_SIZE + WORD_SIZE + 4
@@ -23,25 +23,33 @@ BATCH_BLOCKS = 1 << 14
 _random = np.random.default_rng(5)
 _TAGS = _random.choice([-1.0, 1.0], (1 << 14, TAG_SIZE)).astype(np.float32) / TAG_SIZE**0.5
 _WORDS = _random.choice([-1.0, 1.0], (1 << 12, WORD_SIZE)).astype(np.float32) / WORD_SIZE**0.5
-_known: dict[tuple, np.ndarray] = {}
 
 
-def _path_vector(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
+@functools.lru_cache(1 << 16)
+def _tag_row(name: str) -> np.ndarray:
+    return _TAGS[zlib.crc32(name.encode("utf-8", "replace")) % len(_TAGS)]
+
+
+def _place_vector(inside: Element) -> np.ndarray:
     """Sum of the hashed names around a block; the inner element counts once more by itself."""
-    if path not in _known:
-        if len(_known) > 20_000:
-            _known.clear()
-        names = {name for element in path for name in element} | {f"in {name}" for name in (path[-1] if path else ())}
-        rows = [zlib.crc32(n.encode()) % len(_TAGS) for n in sorted(names - {"html", "body"})]
-        _known[path] = _TAGS[rows].sum(0) if rows else np.zeros(TAG_SIZE, np.float32)
-    return _known[path]
+    missing, at = [], inside
+    while at.marks is None and at.outer:
+        missing.append(at)
+        at = at.outer
+    known = np.zeros(TAG_SIZE, np.float32) if at.marks is None else at.marks
+    for element in reversed(missing):
+        for name in element.added:
+            if name not in ("html", "body"):
+                known = known + _tag_row(name)
+        element.marks = known
+    return sum((_tag_row(f"in {name}") for name in sorted(set(inside.names))), known)
 
 
 def vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUT), np.float32)
     for i, block in enumerate(blocks):
         words = block.text.split()
-        out[i, :TAG_SIZE] = _path_vector(block.path)
+        out[i, :TAG_SIZE] = _place_vector(block.inside)
         rows = np.fromiter((hash_word(w) for w in words), np.int64, len(words))
         out[i, TAG_SIZE : TAG_SIZE + WORD_SIZE] = _WORDS[rows].mean(0)
         out[i, -4:] = np.log1p(len(words)) / 5, block.linked, sum(map(block.text.count, ".,!?")) / len(words), 1.0
@@ -69,8 +77,11 @@ class Labeller:
         random = np.random.default_rng(seed)
         return Labeller([random.normal(0, 0.1, (INPUT + HIDDEN, 4 * HIDDEN)) for _ in range(2)], random.normal(0, 0.1, 2 * HIDDEN + INPUT))
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, way: int) -> tuple[np.ndarray, list]:
-        """States after each block in one direction; blocks that pad a page keep the state as it is."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, way: int, learning: bool = False) -> tuple[np.ndarray, list]:
+        """States after each block in one direction; blocks that pad a page keep the state as it is.
+
+        What backpropagation needs is kept only when ``learning``.
+        """
         n, steps, _ = x.shape
         state, cell = np.zeros((n, HIDDEN)), np.zeros((n, HIDDEN))
         states, memory = np.zeros((n, steps, HIDDEN)), []
@@ -85,7 +96,8 @@ class Labeller:
             squashed = np.tanh(cell)
             state = on * show * squashed + (1 - on) * state
             states[:, t] = state
-            memory.append((t, seen, take, keep, show, new, before, squashed, on))
+            if learning:
+                memory.append((t, seen, take, keep, show, new, before, squashed, on))
         return states, memory
 
     def probabilities(self, pages: list[np.ndarray]) -> list[np.ndarray]:
@@ -120,7 +132,7 @@ class Labeller:
                     w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
     def _gradients(self, x: np.ndarray, mask: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-        read = [self._read(x, mask, way) for way in range(2)]
+        read = [self._read(x, mask, way, learning=True) for way in range(2)]
         features = np.concatenate([read[0][0], read[1][0], x], 2)
         error = (_sigmoid(features @ self.label) - wanted) * mask / mask.sum()
         out = []

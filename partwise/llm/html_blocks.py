@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import html
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 #: Elements that stay within a line of text.
@@ -22,22 +24,93 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORD = re.compile(r"[a-z]+")
 
 
+class Element:
+    """An open element: its tag with words of class and id, and a link to the element around it.
+
+    ``added`` holds those of its names that no element around it has, so what is
+    known of a place grows from the outside in, without a copy of the whole path.
+    """
+
+    __slots__ = ("names", "outer", "added", "depth", "marks")
+
+    def __init__(self, names: tuple[str, ...], outer: Element | None, added: tuple[str, ...]) -> None:
+        self.names, self.outer, self.added = names, outer, added
+        self.depth: int = outer.depth + 1 if outer else 0
+        #: Sum of what ``added`` stands for from the outside in, kept by the labeller.
+        self.marks = None
+
+
+#: The place of text outside all elements.
+PAGE = Element((), None, ())
+
+
+@functools.lru_cache(1 << 12)
+def place(path: tuple[tuple[str, ...], ...]) -> Element:
+    """The innermost of the elements named from the outside in."""
+    if not path:
+        return PAGE
+    known = {name for element in path[:-1] for name in element}
+    return Element(path[-1], place(path[:-1]), tuple(sorted(set(path[-1]) - known)))
+
+
 @dataclass
 class Block:
-    """Text without markup, the tags around it from the outside in with words of their class and id, and its share in links."""
+    """Text without markup, the innermost element around it, and its share in links."""
 
     text: str
-    path: tuple[tuple[str, ...], ...]
+    inside: Element
     linked: float = 0.0
 
+    @property
+    def path(self) -> tuple[tuple[str, ...], ...]:
+        """Names of all elements around the text, from the outside in."""
+        found, at = [], self.inside
+        while at.outer:
+            found.append(at.names)
+            at = at.outer
+        return tuple(reversed(found))
+
+
+class _Open:
+    """The open elements of a page, and where those of each tag stand."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, Element]] = []
+        self.places: dict[str, list[int]] = {}
+        self.names: set[str] = set()
+
+    @property
+    def inner(self) -> Element:
+        return self.stack[-1][1] if self.stack else PAGE
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def push(self, tag: str, names: tuple[str, ...]) -> None:
+        added = tuple(set(names) - self.names)
+        self.names.update(added)
+        self.places.setdefault(tag, []).append(len(self.stack))
+        self.stack.append((tag, Element(names, self.inner, added)))
+
+    def end(self, at: int) -> None:
+        """Close the element at a place and all within it; -1 closes none."""
+        while 0 <= at < len(self.stack):
+            tag, element = self.stack.pop()
+            self.places[tag].pop()
+            self.names.difference_update(element.added)
+
 
 def blocks_of(page: str | None) -> list[Block]:
-    """Blocks of a page in order; markup that is broken or cut off ends where the next tag or the page does."""
+    """Blocks of a page in order; markup that is broken or cut off ends where the next tag or the page does.
+
+    Time and memory are in step with the page's length, however many elements are left open.
+    """
     page = page or ""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    opened = _Open()
     parts: list[str] = []
-    path: tuple = ()
+    inside = PAGE
     linked = at = 0
 
     def close() -> None:
@@ -45,16 +118,16 @@ def blocks_of(page: str | None) -> list[Block]:
         # references are decoded with all parts at hand, and their blanks are blanks too
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, path, min(linked / len(text), 1.0)))
+            found.append(Block(text, inside, min(linked / len(text), 1.0)))
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
-        nonlocal path, linked
-        if not parts or not path:
-            path = tuple(x for _, x in stack)
+        nonlocal inside, linked
+        if not parts or inside is PAGE:
+            inside = opened.inner
         parts.append(text)
-        if any(tag == "a" for tag, _ in stack):
+        if opened.places.get("a"):
             linked += len(text.strip())
 
     while at < len(page):
@@ -73,26 +146,17 @@ def blocks_of(page: str | None) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if mark[1]:
-            names = [x for x, _ in stack]
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag) :]
+            opened.end(opened.last((tag,)))
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\s*>|\Z", re.I).search(page, at)
             at = end.end()
         elif tag not in EMPTY:
             if tag not in INLINE:
-                _end_open(stack, tag)
+                ended, barrier = _ENDS.get(tag, ({"p"}, _BARRIER))
+                last = opened.last(ended)
+                if last >= opened.last(barrier):
+                    opened.end(last)
             names = " ".join(x for m in _NAMES.finditer(mark[3] or "") for x in m.groups() if x)
-            stack.append((tag, (tag, *("." + w for w in _WORD.findall(names.lower())))))
+            opened.push(tag, (tag, *("." + w for w in _WORD.findall(names.lower()))))
     close()
     return found
-
-
-def _end_open(stack: list, tag: str) -> None:
-    ended, barrier = _ENDS.get(tag, ({"p"}, _BARRIER))
-    for i in range(len(stack) - 1, -1, -1):
-        if stack[i][0] in ended:
-            del stack[i:]
-            return
-        if stack[i][0] in barrier:
-            return

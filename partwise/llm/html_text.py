@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.llm.block_labeller import Labeller, vectors
-from partwise.llm.html_blocks import Block, blocks_of
+from partwise.llm.html_blocks import Block, blocks_of, place
 from partwise.llm.words import text_slices
 
 #: Pages that the network is trained on, and layouts made of each.
 SAMPLE_PAGES, LAYOUTS = 150, 6
+#: Pages with more elements within one another are not learned from; their text is found all the same.
+DEEPEST = 200
 
 # containers of articles and, below, of what surrounds them, as tags with words of class or id
 _ARTICLES = ["article", "main", "main article", "main div.content", "div.content", "div.post.body", "div.entry.content", "section.story", "div.article.text", "main section", "div.main article.post"]
@@ -59,7 +61,7 @@ def training_pages(pages: list[list[Block]]) -> tuple[list[list[Block]], list[np
         path = inside + _container(_AROUND[random.integers(len(_AROUND))])
         n = int(random.integers(1, 5))
         linked = float(path[-1][0] == "a")
-        return [Block(texts[random.integers(len(texts))], path, linked) for _ in range(n)], [0] * n
+        return [Block(texts[random.integers(len(texts))], place(path), linked) for _ in range(n)], [0] * n
 
     for page, at in marked:
         out.append(page)
@@ -78,7 +80,7 @@ def training_pages(pages: list[list[Block]]) -> tuple[list[list[Block]], list[np
                 put(around(outer))
             for block, i in zip(page, at):
                 if i is not None:
-                    put(([Block(block.text, own + block.path[i + 1 :], block.linked)], [1]))
+                    put(([Block(block.text, place(own + block.path[i + 1 :]), block.linked)], [1]))
                     if random.random() < 0.05:
                         put(around(own))
             for _ in range(random.integers(0, 5)):
@@ -98,12 +100,12 @@ def invented_pages(n: int) -> list[list[Block]]:
 
     def some(path: str, most: int, low: int, high: int, stop: str = "") -> list[Block]:
         inside = _container(path)
-        return [Block(words(low, high, stop), inside, float(inside[-1][0] == "a")) for _ in range(random.integers(1, most))]
+        return [Block(words(low, high, stop), place(inside), float(inside[-1][0] == "a")) for _ in range(random.integers(1, most))]
 
     texts = ["article p", "article p", "article", "article div", "article b", "article b p", "article p i", "article span", "article table tr td"]
     pages = []
     for _ in range(n):
-        page = some("nav ul li a", 9, 1, 4) + some("aside p", 3, 3, 15, ".") + [Block(words(3, 12), _container("article h1"))]
+        page = some("nav ul li a", 9, 1, 4) + some("aside p", 3, 3, 15, ".") + [Block(words(3, 12), place(_container("article h1")))]
         longest = (12, 40, 90)[random.integers(3)]
         for _ in range(random.integers(1, 5)):
             page += some(texts[random.integers(len(texts))], 5, 5, longest, ".")
@@ -116,13 +118,14 @@ def invented_pages(n: int) -> list[list[Block]]:
 
 def _unnamed(page: list[Block], around: tuple) -> list[Block]:
     """The page with ``around`` in place of the elements that name its parts, so that size and links tell them apart."""
-    return [Block(b.text, around + b.path[1:], b.linked) for b in page]
+    return [Block(b.text, place(around + b.path[1:]), b.linked) for b in page]
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pages whose article is marked."""
+    """Keep the pages whose article is marked, but for those nested too deep."""
     for batch in batches:
-        keep = [any(_article(b.path) is not None for b in blocks_of(x)) for x in batch.column("html").to_pylist()]
+        pages = [blocks_of(x) for x in batch.column("html").to_pylist()]
+        keep = [max((b.inside.depth for b in p), default=0) <= DEEPEST and any(_article(b.path) is not None for b in p) for p in pages]
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
