@@ -24,11 +24,13 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 from typing import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from partwise.functions.keys import DEFAULT_PARTITION
 from partwise.session import scratch_path
 
 
@@ -143,26 +145,41 @@ def first_load(spark: SparkSession, df: DataFrame, target: Target) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, df: DataFrame, target: Target) -> DataFrame:
-    """Drop the table and its data, then rebuild it from ``df``.
+    """Rebuild the table from ``df``, so that no old partition survives; columns may change.
 
-    The query's result is stored first, so a failing query changes nothing. The
-    catalog entry is then dropped and the location rewritten by a static
-    overwrite, so no old partition folder survives; the table is re-created
-    over the location and its partitions registered.
+    Rows are written once. New partitions take the place of old ones when the whole
+    query has succeeded, so until then the old table is whole. Partitions without new
+    rows are emptied next, and the catalog entry is dropped and made again last, over
+    files that are all in place. A refresh that stops on the way leaves every partition
+    either old or new, and the next one completes it.
     """
-    schema = df.schema
-    staged = scratch_path(spark, "refresh")
-    df.write.parquet(staged)
-    df = spark.read.schema(schema).parquet(staged)
-    spark.sql(f"DROP TABLE IF EXISTS {_ident(target.name)}")
+    if not target.keys:
+        # only partitions can be replaced at the end of a write; a table without them is stored elsewhere first
+        staged = scratch_path(spark, "refresh")
+        df.write.parquet(staged)
+        df = spark.read.schema(df.schema).parquet(staged)
+    elif table_exists(spark, target.name):
+        register_partitions(spark, target)
+    else:
+        create_table(spark, target, df.schema)
+    obs = Observation()
+    written = F.collect_set(F.struct(*[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(k) for k in target.keys])) if target.keys else F.count(F.lit(1))
     (
         _rebalanced(df, target.keys)
+        .observe(obs, written.alias("keys"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*target.keys)
         .parquet(target.location)
     )
-    create_table(spark, target, schema)
+    if target.keys:
+        new = {tuple(v or DEFAULT_PARTITION for v in key) for key in obs.get.get("keys") or []}
+        old = {tuple(unquote(part.split("=", 1)[1]) for part in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {_ident(target.name)}").collect()}
+        # one by one: writes to one table share a folder for temporary files
+        for key in sorted(old - new):
+            clear_partition(spark, target, dict(zip(target.keys, key)))
+    spark.sql(f"DROP TABLE IF EXISTS {_ident(target.name)}")
+    create_table(spark, target, df.schema)
     return spark.table(target.name)
 
 

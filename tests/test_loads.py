@@ -185,6 +185,34 @@ def test_failed_refresh_keeps_the_table(spark):
     assert _rows(spark, t.name) == [("a", 1, "1")]
 
 
+@pytest.mark.parametrize("step", ["clear_partition", "create_table"])
+def test_stopped_refresh_is_completed_by_the_next(spark, monkeypatch, step):
+    t = _target()
+    L.first_load(spark, _df(spark, [("a", 1, "1"), ("b", 2, "2"), ("n", 0, None), ("s", 0, "a/b c")]), t)
+    new = _df(spark, [("c", 3, "2"), ("d", 4, "3")])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(L, step, stop)
+        L.full_refresh(spark, new, t)
+    if step == "clear_partition":
+        assert _rows(spark, t.name)[:2] == [("a", 1, "1"), ("c", 3, "2")]
+    L.full_refresh(spark, new, t)
+    assert _rows(spark, t.name) == [("c", 3, "2"), ("d", 4, "3")]
+    assert {r[0] for r in spark.sql(f"SHOW PARTITIONS {t.name}").collect()} == {"k=2", "k=3"}
+
+
+def test_refresh_from_the_table_itself_with_other_columns(spark):
+    t = _target()
+    L.first_load(spark, _df(spark, [("a", 1, "1"), ("b", 2, "2"), ("n", 0, None)]), t)
+    L.full_refresh(spark, spark.table(t.name).where("k is null or k = '2'").select("k", F.col("v").cast("string").alias("w")), t)
+    assert sorted(map(tuple, spark.table(t.name).collect())) == [("0", None), ("2", "2")]
+    L.full_refresh(spark, spark.table(t.name).where("false"), t)
+    assert spark.table(t.name).count() == 0 and spark.sql(f"SHOW PARTITIONS {t.name}").count() == 0
+
+
 def test_restart_keeps_finished_files_and_lists_every_day(spark):
     t = _target(("anomesdia",))
     days = [f"202401{d:02d}" for d in range(1, 8)]
