@@ -71,6 +71,7 @@ def _view_job(
     latest: dict[str, dict[str, str] | None],
     start_key: str | None = None,
     end_key: str | None = None,
+    filter_clicks: bool = False,
 ) -> tuple[str, str]:
     """Load the customer view for a window; returns the target's name and the run-history folder."""
     ws = workspace(spark, label)
@@ -86,7 +87,7 @@ def _view_job(
         transform_text=CUSTOMER_VIEW_TEXT,
         sources=_VIEW_SOURCES,
     )
-    outcome = run_load(spark, spec, lambda keys: customer_view(*(sources[s.table] for s in _VIEW_SOURCES), keys), latest)
+    outcome = run_load(spark, spec, lambda keys: customer_view(*(sources[s.table] for s in _VIEW_SOURCES), keys, filter_clicks=filter_clicks), latest)
     save_run(outcome, ws.path("history"))
     return spec.target.name, ws.path("history")
 
@@ -101,10 +102,11 @@ def customer_view_of_tables(spark: SparkSession, catalog: dict[str, str]) -> tup
     """Daily customer view over partitioned tables; returns the view and the manifest of the run.
 
     ``catalog`` gives the table for each of the four sources. Their newest partitions
-    come from the catalog, and of their rows only those of the window are read.
+    come from the catalog, and of their rows only those of the window are read. Clicks of
+    customers who did not order are dropped before they are shuffled.
     """
     latest = newest_partitions(catalog_partitions(spark, catalog), {name: name for name in catalog})
-    name, history = _view_job(spark, {s: spark.table(table) for s, table in catalog.items()}, "customer_view_tables", latest)
+    name, history = _view_job(spark, {s: spark.table(table) for s, table in catalog.items()}, "customer_view_tables", latest, filter_clicks=True)
     return spark.table(name), read_table(spark, history, "run_manifests")
 
 

@@ -22,6 +22,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 SALT = "_salt"
 BUCKETS = "_salt_buckets"
+#: Bits of the filter that drops rows without a match before a join.
+FILTER_BITS = 1 << 26
 
 
 def hot_keys(big: DataFrame, on: Sequence[str], partitions: int | None = None, min_rows: int = 10_000) -> DataFrame:
@@ -45,6 +47,26 @@ def hot_keys(big: DataFrame, on: Sequence[str], partitions: int | None = None, m
     return spark.createDataFrame(hot, StructType([*keyed.schema.fields, StructField(BUCKETS, IntegerType())]))
 
 
+def with_keys_of(big: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``big`` whose key may occur in ``small``, so that the rest is never shuffled.
+
+    A Bloom filter with one hash: each key of ``small`` sets one of ``FILTER_BITS``
+    bits, kept 64 to a row and broadcast, which is 16 MB at most however many keys
+    there are. No row with a match is lost; rows without one may stay, more of them
+    as the bits fill up. Null keys match nothing and are dropped.
+    """
+    cell = F.pmod(F.xxhash64(*on), F.lit(FILTER_BITS))
+    bit = F.col("_cell").bitwiseAND(63).cast("int")
+    words = (
+        small.where(_all_present(on))
+        .select(cell.alias("_cell"))
+        .groupBy(F.shiftright("_cell", 6).alias("_word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    )
+    marked = big.where(_all_present(on)).withColumn("_cell", cell)
+    return marked.join(F.broadcast(words), F.shiftright("_cell", 6) == F.col("_word")).where(F.getbit("_bits", bit) == 1).select(*big.columns)
+
+
 def skew_join(
     small: DataFrame,
     big: DataFrame,

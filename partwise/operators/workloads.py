@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partwise.functions.keys import valid_day_key, valid_iso_day, ymd_date
-from partwise.operators.joins import skew_join
+from partwise.operators.joins import skew_join, with_keys_of
 
 # Output columns of the daily customer view, in table order.
 CUSTOMER_VIEW_COLUMNS = (
@@ -50,6 +50,7 @@ def customer_view(
     day_keys: Sequence[str],
     how: str = "inner",
     skew_partitions: int | None = None,
+    filter_clicks: bool = False,
 ) -> DataFrame:
     """Orders of each window day joined to that month's billing, that day's
     shipments and that day's clicks.
@@ -61,7 +62,10 @@ def customer_view(
     without a match in a source keeps null columns for it.
 
     Clicks are the largest source and skewed by crawler-like customers, so the
-    click join goes through :func:`skew_join`.
+    click join goes through :func:`skew_join`. With ``filter_clicks``, clicks of
+    customers without an order that day are dropped where they are read. That takes
+    another pass over the window's orders, which pays where clicks are too many to
+    shuffle in seconds; the rows are the same.
     """
     forms = _day_forms(day_keys)
     o = (
@@ -100,10 +104,11 @@ def customer_view(
         "evento_id",
     )
     joined = o.join(s, ["pedido_id", "_iso"], how).join(b, ["cliente_id", "_month"], how)
+    click_keys = ["cliente_id", "_y", "_m", "_d"]
     joined = skew_join(
         joined,
-        c,
-        ["cliente_id", "_y", "_m", "_d"],
+        with_keys_of(c, o, click_keys) if filter_clicks else c,
+        click_keys,
         how=how,
         salt_by=["evento_id", "pagina_acessada"],
         partitions=skew_partitions,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
-from partwise.operators.joins import hot_keys, skew_join
+from partwise.operators import joins
+from partwise.operators.joins import hot_keys, skew_join, with_keys_of
 
 
 def _data(spark):
@@ -35,3 +36,14 @@ def test_salted_inner_and_left_equal_plain(spark):
             .collect()
         )
         assert got == want, how
+
+
+def test_rows_without_a_match_are_dropped_before_the_join(spark, monkeypatch):
+    small, big = _data(spark)
+    for bits in (joins.FILTER_BITS, 64):
+        monkeypatch.setattr(joins, "FILTER_BITS", bits)
+        more = big.union(spark.createDataFrame([(f"c{i}", 1, "no match") for i in range(500)], big.schema))
+        kept = with_keys_of(more, small, ["c", "d"])
+        assert kept.where("event <> 'no match'").count() == 402 and kept.columns == big.columns
+        assert kept.where("event = 'no match'").count() < (5 if bits > 64 else 100)
+    assert with_keys_of(big, small.where("false"), ["c", "d"]).count() == 0
