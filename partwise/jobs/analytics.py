@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.jobs.common import tables
+from partwise.jobs.common import tables, workspace
 from partwise.operators import workloads as W
+from partwise.operators.customer_months import customer_months, load_customer_months
 
 
 def daily_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +123,35 @@ SELECT d AS data, strftime(d, '%Y%m%d') AS anomesdia, day(d) AS dia, week(d) AS
        isodow(d) AS dia_semana, dayname(d) AS nome_dia, quarter(d) AS trimestre, year(d) AS ano, month(d) AS mes
 FROM d
 """
+
+
+def customer_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, shipments, page views and billing status by customer and month, in a table by month."""
+    view = customer_months(*tables(spark, data_dir, "tb_pedidos", "tb_faturamento_cliente", "tb_logistica", "tb_clickstream"))
+    return load_customer_months(spark, view, workspace(spark, "customer_months").target("customer_months", ("anomes",)))
+
+
+# One row per customer and month, each source counted by itself, in plain SQL.
+CUSTOMER_MONTH_VIEW_SQL = f"""
+WITH o AS (
+  SELECT pedido_id, min((substr(anomesdia, 1, 6), upper(trim(cliente_id, ' ')), valor_total)) AS r
+  FROM ({_VALID_ORDERS}) WHERE cliente_id IS NOT NULL GROUP BY 1
+), orders_by AS (
+  SELECT r[1] AS anomes, r[2] AS cliente_id, count(*) AS n_orders, coalesce(sum(r[3]), 0) AS revenue,
+         count(*) FILTER (WHERE pedido_id IN (SELECT pedido_id FROM tb_logistica)) AS n_shipped
+  FROM o GROUP BY 1, 2
+), v AS (
+  SELECT evento_id, min((year || lpad(month, 2, '0'), upper(trim(cliente_id, ' ')))) AS r
+  FROM tb_clickstream
+  WHERE cliente_id IS NOT NULL AND regexp_full_match(year, '\\d{{4}}') AND regexp_full_match(month, '\\d{{1,2}}')
+    AND regexp_full_match(day, '\\d{{1,2}}') AND try_strptime(year || '-' || month || '-' || day, '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1
+), views_by AS (SELECT r[1] AS anomes, r[2] AS cliente_id, count(*) AS n_views FROM v GROUP BY 1, 2),
+billed AS (
+  SELECT anomes, upper(trim(cliente_id, ' ')) AS cliente_id, min(status_pagamento) AS status_pagamento
+  FROM tb_faturamento_cliente WHERE cliente_id IS NOT NULL AND regexp_full_match(anomes, '\\d{{4}}(0[1-9]|1[0-2])') GROUP BY 1, 2
+)
+SELECT anomes, cliente_id, coalesce(n_orders, 0) AS n_orders, coalesce(revenue, 0) AS revenue,
+       coalesce(n_shipped, 0) AS n_shipped, coalesce(n_views, 0) AS n_views, status_pagamento
+FROM orders_by FULL JOIN views_by USING (anomes, cliente_id) FULL JOIN billed USING (anomes, cliente_id)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partwise.functions.keys import DEFAULT_PARTITION, key_date, valid_day_key
 from partwise.jobs.common import tables, workspace
+from partwise.operators.alerts import partition_alerts
 from partwise.operators.loads import first_load
 from partwise.operators.readiness import normalize_name
 from partwise.sources.catalog import table_storage
@@ -170,3 +171,9 @@ def table_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace(spark, "table_storage").target("clicks_stored", SOURCE_KEYS["tb_clickstream"])
     first_load(spark, clicks, target)
     return table_storage(spark, target.name)
+
+
+def owner_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed, blocked, missing and early partitions of every job for its owner, written as a table."""
+    alerts = partition_alerts(*tables(spark, data_dir, "job_specs", "partition_listing", "run_partition_results"))
+    return first_load(spark, alerts, workspace(spark, "owner_alerts").target("owner_alerts", ()))

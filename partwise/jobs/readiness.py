@@ -9,6 +9,7 @@ from partwise.jobs.common import tables, workspace
 from partwise.jobs.ingest import ingested_table
 from partwise.operators import readiness as R
 from partwise.operators.ingest import RULES
+from partwise.operators.preflight import preflight
 from partwise.operators.sqlsources import source_snapshot, sql_sources
 from partwise.session import shared_dir
 from partwise.sources.catalog import catalog_partitions, partition_columns
@@ -84,6 +85,17 @@ def sql_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_snapshot(jobs, found, catalog_partitions(spark, catalog), keys)
 
 
+def job_sql_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each job's SQL, found without loading anything.
+
+    Error messages are kept in a table of problems beside the result.
+    """
+    (jobs,) = tables(spark, data_dir, "load_jobs")
+    checked = preflight(jobs, {f"raw_db.{name}": tables(spark, data_dir, name)[0].schema for name in RULES})
+    checked.where("problem is not null").write.parquet(workspace(spark, "preflight").path("problems"))
+    return checked.select("job_id", "problem")
+
+
 # One row per distinct table, spec and key part, in plain SQL.
 PARTITION_INVENTORY_SQL = """
 WITH l AS (

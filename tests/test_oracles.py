@@ -49,6 +49,7 @@ CASES = [
     (analytics.shipment_coverage, analytics.SHIPMENT_COVERAGE_SQL),
     (analytics.hot_key_report, analytics.HOT_KEY_REPORT_SQL),
     (analytics.calendar_dimension, analytics.CALENDAR_DIMENSION_SQL),
+    (analytics.customer_month_view, analytics.CUSTOMER_MONTH_VIEW_SQL),
     (streams.clickstream_stream_ingest, ingest.CLICKSTREAM_INGEST_SQL),
     (streams.run_error_stream, streams.RUN_ERROR_STREAM_SQL),
     (streams.orders_stream_daily_totals, streams.ORDERS_STREAM_DAILY_TOTALS_SQL),
