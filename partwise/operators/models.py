@@ -2,10 +2,10 @@
 
 Both models use the same attempt features, built with DataFrame expressions:
 the job's key style, window settings and number of declared sources, the run
-mode, and calendar features of the partition key. Training and scoring are
-distributed; nothing is collected to the driver. Attempts are split into a
-training and an evaluation set by a hash of the attempt's identity, so the
-split is stable across runs; every attempt is scored.
+mode, calendar features of the partition key, and how the job fared on earlier
+days. Training and scoring are distributed; only a cut-off day and two means reach
+the driver. The models learn from the older attempts and are judged on the newest
+fifth, as they would be in use; every attempt is scored.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partwise.functions.keys import parse_key
+from partwise.functions.keys import parse_key, to_date_strict
 from partwise.session import scratch_path
 
 CATEGORICAL = ("key_style", "mode", "placement")
@@ -37,7 +37,11 @@ NUMERIC = (
 
 
 def attempt_features(results: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One row per distinct partition attempt with its job's features."""
+    """One row per distinct partition attempt with its job's features.
+
+    ``run_day`` is the day in the execution id. ``held_out`` marks attempts after the
+    day by which four fifths were made; those without a day are not held out.
+    """
     spec = jobs.select(
         "job_id",
         F.lower(F.trim("key_style")).alias("key_style"),
@@ -49,7 +53,9 @@ def attempt_features(results: DataFrame, jobs: DataFrame) -> DataFrame:
         F.coalesce("placement", F.lit("by_value")).alias("placement"),
     )
     day = parse_key(F.col("partition"))
-    attempts = results.distinct().where(F.col("partition").isNotNull())
+    run_day = to_date_strict(F.regexp_extract("execution_id", r"^exec_(\d{8})_", 1), "yyyyMMdd")
+    attempts = results.distinct().where(F.col("partition").isNotNull()).withColumn("run_day", run_day)
+    last = attempts.agg(F.percentile_approx(F.unix_date("run_day"), 0.8)).first()[0]
     return attempts.join(spec, "job_id").select(
         "execution_id",
         "job_id",
@@ -67,29 +73,33 @@ def attempt_features(results: DataFrame, jobs: DataFrame) -> DataFrame:
         F.coalesce(F.dayofweek(day), F.lit(0)).cast("double").alias("key_weekday"),
         F.coalesce(F.dayofmonth(day), F.lit(0)).cast("double").alias("key_day"),
         F.coalesce(F.month(day), F.lit(0)).cast("double").alias("key_month"),
-        (F.pmod(F.xxhash64("execution_id", "job_id", "partition"), F.lit(5)) == 0).alias("held_out"),
+        "run_day",
+        F.coalesce(F.unix_date("run_day") > F.lit(last), F.lit(False)).alias("held_out"),
     )
 
 
 def with_job_history(features: DataFrame) -> DataFrame:
-    """Add each job's failure rate and mean seconds over the training attempts.
+    """Add each job's failure rate and mean seconds over the days before the attempt.
 
-    Computed from the training split only, smoothed towards the overall rate
-    and mean, so evaluation attempts never see their own outcome.
+    Both are smoothed towards the rate and mean of all training attempts, which
+    stand alone where a job has no earlier day. A job has one row for each day here,
+    however many partitions it loads.
     """
     train = features.where(~F.col("held_out"))
     failed = (F.col("status") == "Failed").cast("double")
     overall = train.agg(F.avg(failed).alias("r"), F.avg("elapsed_sec").alias("s")).first()
     rate0, sec0 = float(overall["r"] or 0.0), float(overall["s"] or 0.0)
     prior = 5.0
-    per_job = train.groupBy("job_id").agg(
+    daily = features.where("run_day is not null").groupBy("job_id", "run_day").agg(
         F.sum(failed).alias("_f"),
         F.count(F.lit(1)).alias("_n"),
         F.sum("elapsed_sec").alias("_s"),
         F.count("elapsed_sec").alias("_ns"),
     )
+    before = Window.partitionBy("job_id").orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
+    past = daily.select("job_id", "run_day", *(F.sum(c).over(before).alias(c) for c in ("_f", "_n", "_s", "_ns")))
     return (
-        features.join(per_job, "job_id", "left")
+        features.join(past, ["job_id", "run_day"], "left")
         .withColumn(
             "job_fail_rate",
             (F.coalesce("_f", F.lit(0.0)) + F.lit(prior * rate0)) / (F.coalesce("_n", F.lit(0)) + F.lit(prior)),
@@ -129,7 +139,7 @@ def _feature_stages() -> list:
 def failure_model(features: DataFrame) -> DataFrame:
     """Probability that each attempt fails, from a logistic regression.
 
-    Trained on the attempts outside the evaluation set; returns every attempt
+    Trained on the older attempts; returns every attempt
     with ``failed`` (observed), ``p_fail`` and ``held_out``.
     """
     data = with_job_history(features).withColumn("label", (F.col("status") == "Failed").cast("double"))

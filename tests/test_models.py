@@ -29,7 +29,7 @@ def _history(spark):
         for i in range(60):
             part = (day0 + dt.timedelta(days=i)).strftime("%Y%m%d")
             failed = j % 4 == 3
-            rows.append((f"exec_{i:03d}", j, part, "incremental", "Failed" if failed else "Success", 2.0 + 3.0 * (j % 3), None, None, None))
+            rows.append((f"exec_{part}_060000", j, part, "incremental", "Failed" if failed else "Success", 2.0 + 3.0 * (j % 3), None, None, None))
     return spark.createDataFrame(rows, RESULTS), jobs
 
 
@@ -53,3 +53,21 @@ def test_time_model_beats_the_mean(spark):
         F.avg((F.col("elapsed_sec") - F.lit(mean)) ** 2).alias("base"),
     ).first()
     assert err.model < 0.1 * err.base
+
+
+def test_features_know_only_earlier_days(spark):
+    results, jobs = _history(spark)
+    last = F.col("execution_id").startswith("exec_20240229")
+    changed = results.withColumns({"status": F.when(last, "Failed").otherwise(F.col("status")), "elapsed_sec": F.when(last, 9999.0).otherwise(F.col("elapsed_sec"))})
+    columns = ("execution_id", "job_id", "held_out", "job_fail_rate", "job_mean_sec")
+    one, other = (sorted(map(str, M.with_job_history(M.attempt_features(r, jobs)).select(*columns).collect())) for r in (results, changed))
+    assert one == other
+    held = M.attempt_features(results, jobs).groupBy("held_out").agg(F.min("run_day").alias("first"), F.max("run_day").alias("last")).collect()
+    ends = {r.held_out: r for r in held}
+    assert ends[False].last < ends[True].first
+
+
+def test_attempts_without_a_time_are_scored(spark):
+    results, jobs = _history(spark)
+    odd = results.limit(40).withColumn("execution_id", F.lit("by hand"))
+    assert M.failure_model(M.attempt_features(results.union(odd), jobs)).where("p_fail is not null").count() == results.count() + odd.count()
