@@ -24,7 +24,7 @@ from partwise.llm.words import text_slices
 
 #: What marks the blank before a word in a vocabulary file. Texts keep their blanks as they are.
 MARKER = "▁"
-#: How much less likely than the rarest piece a single byte is, as a logarithm.
+#: How much less likely than the rarest piece a character without a piece is, as a logarithm.
 BYTE_PENALTY = 10.0
 
 
@@ -141,10 +141,10 @@ class UnigramModel:
 
 @functools.lru_cache(maxsize=2)
 def load_model(model_file: str) -> UnigramModel:
-    """Pieces of a SentencePiece vocabulary with byte fallback.
+    """Pieces of a SentencePiece vocabulary with byte fallback, and their log scores.
 
-    Its pieces are in order of frequency; the log score of the k-th is that of
-    Zipf's law, -log(k + 1).
+    A vocabulary of ranked merges has whole numbers in place of log scores. Its pieces
+    are in order of frequency, and the k-th gets the score of Zipf's law, -log(k + 1).
     """
     import sentencepiece
 
@@ -158,8 +158,13 @@ def load_model(model_file: str) -> UnigramModel:
         elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
             pieces[i] = source.id_to_piece(i).replace(MARKER, " ").encode()
             known[pieces[i]] = i
-            scores[i] = -np.log(len(known) + 1)
-    scores[first_byte : first_byte + 256] = -np.log(len(known) + 1) - BYTE_PENALTY
+            scores[i] = source.get_score(i)
+    ids = np.fromiter(known.values(), np.int64, len(known))
+    if (scores[ids] == np.rint(scores[ids])).all():
+        scores[ids] = -np.log(np.arange(len(ids)) + 2)
+    # a character without a piece costs the same whatever its number of bytes; those after its first are free
+    scores[first_byte : first_byte + 256] = scores[ids].min(initial=0) - BYTE_PENALTY
+    scores[first_byte + 0x80 : first_byte + 0xC0] = 0
     return UnigramModel(pieces, scores, first_byte, Trie.build(known))
 
 

@@ -100,3 +100,32 @@ def test_texts_survive_encoding(docs, tokenizers):
         if row.row.text and len(row.decoded) < 200:
             # words taken one by one give the best way through the whole text
             assert model.scores[row.ids].sum() == pytest.approx(best_score(model, known, b" " + row.decoded.encode()))
+
+
+def _field(number, value):
+    """One field of a protocol buffer: bytes, a float or a whole number."""
+    kind = 2 if isinstance(value, bytes) else 5 if isinstance(value, float) else 0
+    size = _number(len(value)) + value if kind == 2 else struct.pack("<f", value) if kind == 5 else _number(value)
+    return _number(number << 3 | kind) + size
+
+
+def _number(value):
+    return bytes([value & 127 | 128]) + _number(value >> 7) if value > 127 else bytes([value])
+
+
+def test_scores_of_a_unigram_vocabulary_decide(spark, tmp_path):
+    """A made-up vocabulary, written by hand, gives the pieces that its library gives."""
+    import sentencepiece
+
+    draw = random.Random(5)
+    words = {"▁", *"abcé", *("".join(draw.choices("▁" * first + "abcéñ", k=1)) + "".join(draw.choices("abcéñ", k=draw.randint(1, 4))) for first in (0, 3) for _ in range(60))}
+    rows = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256)), *((w, -draw.uniform(1, 14), 1) for w in sorted(words))]
+    pieces = b"".join(_field(1, _field(1, word.encode()) + _field(2, score) + _field(3, kind)) for word, score, kind in rows)
+    # a unigram model with byte fallback that leaves texts as they are, but for a blank in front
+    file = tmp_path / "made.model"
+    file.write_bytes(pieces + _field(2, _field(3, 1) + _field(35, 1)) + _field(3, _field(1, b"identity") + _field(3, 1) + _field(4, 0) + _field(5, 1)))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(file))
+    texts = [" ".join("".join(draw.choices("aabbccéñß🙂", k=draw.randint(1, 12))) for _ in range(draw.randint(1, 8))) for _ in range(300)]
+    found = unigram.encode_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), unigram.load_model(str(file)), verify=True).collect()
+    assert {r.row.text: list(r.ids) for r in found} == {t: library.encode(t) for t in texts}
+    assert all(r.restored for r in found)
