@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from partwise.operators.loads import Target
 from partwise.session import unique_table_name
 from partwise.sources.schemas import CLICKS, ORDERS, RUN_LOGS
-from partwise.sources.tables import read_stream
+from partwise.sources.tables import read_stream, stream_table
 from partwise.streaming import jobs as S
 
 T0 = dt.datetime(2024, 1, 5, 10, 0, 0)
@@ -98,3 +98,17 @@ def test_error_stream_hours(spark):
     ).awaitTermination()
     got = spark.read.schema(S.ERROR_COUNTS_SCHEMA).parquet(os.path.join(root, "counts")).select("target_table", F.col("hour").cast("string"), "n_errors", "n_runs")
     assert [tuple(r) for r in got.collect()] == [("db.tb_x", "2024-01-05 10:00:00", 2, 1)]
+
+
+def test_a_backlog_is_worked_off_in_parts(spark):
+    root = tempfile.mkdtemp(prefix="partwise-stream-")
+    landing = os.path.join(root, "in", "tb_clickstream.parquet")
+    for i in range(3):
+        # each file repeats a view of the one before
+        _land(spark, landing, "tb_clickstream", [_clicks(i), _clicks(i + 1)], CLICKS, i)
+    target = Target(unique_table_name("clicks"), os.path.join(root, "table"), ("year", "month", "day"))
+    stream = stream_table(spark, os.path.join(root, "in"), "tb_clickstream", max_bytes=1)
+    query = S.clickstream_stream(spark, stream, target, os.path.join(root, "quarantine"), os.path.join(root, "progress"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 3
+    assert sorted(r.evento_id for r in spark.table(target.name).collect()) == ["ev0", "ev1", "ev2", "ev3"]
