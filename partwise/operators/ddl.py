@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple, dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.operators.history import manifest_target
-from partwise.session import scratch_path
+from partwise.session import cut_lineage, scratch_path, unique_table_name
 
 _COLUMN = re.compile(r"\s*`([^`]+)`\s+(\S.*?)\s*\Z", re.S)
 
+#: Statements that run side by side, and tables whose names and columns are held for them at a time.
+STATEMENTS, TABLES = 16, 4096
+
 
 @dataclass(frozen=True)
 class TableColumn:
@@ -50,6 +55,14 @@ def columns_of(ddl: str) -> list[TableColumn]:
     return found
 
 
+def _read(ddl: str) -> tuple[list[tuple] | None, str | None]:
+    """Columns of a statement, or why it cannot be read."""
+    try:
+        return [astuple(c) for c in columns_of(ddl)], None
+    except ValueError as error:
+        return None, str(error)
+
+
 def restore_tables(spark: SparkSession, manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Create every target table from its newest recorded DDL; tables that exist stay as they are.
 
@@ -58,23 +71,36 @@ def restore_tables(spark: SparkSession, manifests: DataFrame) -> tuple[DataFrame
     used, with the reason.
     """
     order = F.struct(F.col("environment.start_at"), F.col("execution_id"), F.col("job_id"))
-    newest = manifests.where("artifacts.original_ddl is not null").groupBy(manifest_target(manifests).alias("target")).agg(F.max_by("artifacts.original_ddl", order).alias("ddl"))
-    columns, unread = [], []
-    # a statement is run for each table, as the catalog takes them one by one
-    for target, ddl in newest.where("target is not null").toLocalIterator():
+    newest = manifests.where("artifacts.original_ddl is not null").groupBy(manifest_target(manifests).alias("target_table")).agg(F.max_by("artifacts.original_ddl", order).alias("ddl"))
+    read = F.udf(lambda ddl: _read(ddl), "columns array<struct<name: string, data_type: string, is_partition: boolean>>, error string")
+    # stored, so that the columns returned are those of the tables created
+    tables = cut_lineage(newest.where("target_table is not null").select("target_table", read("ddl").alias("read")).select("target_table", "read.*"))
+
+    def run(statement: str) -> str | None:
         try:
-            found = columns_of(ddl)
-            database, _, table = target.rpartition(".")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-            listed = ", ".join(f"`{c.name}` {c.data_type}" for c in found)
-            keys = ", ".join(f"`{c.name}`" for c in found if c.is_partition)
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({listed}) USING parquet"
-                + (f" PARTITIONED BY ({keys})" if keys else "") + f" LOCATION '{scratch_path(spark, target)}'")
-            columns += [(target, i + 1, c.name, c.data_type, c.is_partition) for i, c in enumerate(found)]
+            spark.sql(statement)
         except Exception as error:
-            unread.append((target, str(error)))
+            return str(error)
+
+    def create(row: Row) -> str | None:
+        database, _, table = row.target_table.rpartition(".")
+        listed = ", ".join(f"`{c.name}` {c.data_type}" for c in row.columns)
+        keys = ", ".join(f"`{c.name}`" for c in row.columns if c.is_partition)
+        return databases[database] or run(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({listed}) USING parquet"
+            + (f" PARTITIONED BY ({keys})" if keys else "") + f" LOCATION '{folder}/{unique_table_name(row.target_table)}'")
+
+    folder, databases, failed = scratch_path(spark, "restored"), {}, []
+    rows = tables.where("error is null").toLocalIterator()
+    # the catalog takes a statement for each table; most of its time is planning, which threads share
+    with ThreadPoolExecutor(STATEMENTS) as pool:
+        while batch := list(islice(rows, TABLES)):
+            new = list({r.target_table.rpartition(".")[0] for r in batch} - databases.keys())
+            databases.update(zip(new, pool.map(lambda d: run(f"CREATE DATABASE IF NOT EXISTS `{d}`"), new)))
+            failed += [(r.target_table, error) for r, error in zip(batch, pool.map(create, batch)) if error is not None]
+    unused = spark.createDataFrame(failed, "target_table string, error string")
+    columns = tables.where("error is null").join(unused, "target_table", "left_anti").select("target_table", F.posexplode("columns").alias("at", "column"))
     return (
-        spark.createDataFrame(columns, "target_table string, position int, column_name string, data_type string, is_partition boolean"),
-        spark.createDataFrame(unread, "target_table string, error string"),
+        columns.select("target_table", (F.col("at") + 1).alias("position"), F.col("column.name").alias("column_name"), "column.data_type", "column.is_partition"),
+        tables.where("error is not null").select("target_table", "error").unionAll(unused),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,21 @@ def test_files_of_a_lost_table_do_not_stop_its_return(spark):
     columns, unread = restore_tables(spark, spark.createDataFrame([manifest], SCHEMAS["run_manifests"]))
     assert columns.count() == 4 and unread.count() == 0 and spark.table(f"{db}.a").count() == 0
     assert spark.read.parquet(f"{folder}/a").count() == 3
+
+
+def test_many_tables_are_restored_side_by_side(spark, monkeypatch):
+    db, statements, both = unique_table_name("many"), [], threading.Barrier(2, timeout=20)
+    rows = [(f"e{i}", 1, "p", None, {"db": db, "table_name": f"t{i}"}, (None, None, None, DDL), None, None) for i in range(4)]
+    plain = type(spark).sql
+
+    def sql(self, text, *args, **options):
+        statements.append(text)
+        # goes on when another table's statement has come as well
+        if text.startswith("CREATE TABLE"):
+            both.wait()
+        return plain(self, text, *args, **options)
+
+    monkeypatch.setattr(type(spark), "sql", sql)
+    columns, unread = restore_tables(spark, spark.createDataFrame(rows, SCHEMAS["run_manifests"]))
+    assert columns.count() == 16 and unread.count() == 0
+    assert sum(s.startswith("CREATE DATABASE") for s in statements) == 1
