@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,10 @@ def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES) -
     table = spark.table(target.name)
     # as many rows as there are partitions to rewrite
     rows = partition_files(table, target.keys, file_bytes).where("files > needed").collect()
-    found = spark.createDataFrame([(*(r[k] for k in target.keys), r.files, r.needed) for r in rows], ", ".join([*(f"_{k} string" for k in target.keys), "files_before long, needed long"]))
+    *first, total = accumulate((r.needed for r in rows), initial=0)
+    found = spark.createDataFrame(
+        [(*(r[k] for k in target.keys), r.files, r.needed, n) for r, n in zip(rows, first)],
+        ", ".join([*(f"_{k} string" for k in target.keys), "files_before long, needed long, first long"]))
     if not rows:
         return found.select(*(F.col(f"_{k}").alias(k) for k in target.keys), "files_before", F.col("needed").alias("files_after"))
 
@@ -38,9 +43,9 @@ def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES) -
             same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
         return df.join(F.broadcast(found), same)
 
-    # each share of a partition goes to one task and becomes one file
+    # each share of a partition goes to a task of its own and becomes one file
     share = F.pmod(F.xxhash64(*table.columns), "needed")
-    merged = matched(table).repartition(*target.keys, share).select(*table.columns)
+    merged = matched(table).repartitionById(total, (F.col("first") + share).cast("int")).select(*table.columns)
     write_partitions(spark, merged, target, balanced=True)
     spark.catalog.refreshTable(target.name)
     after = matched(partition_files(spark.table(target.name), target.keys, file_bytes).drop("needed"))

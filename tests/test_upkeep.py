@@ -30,6 +30,17 @@ def test_compaction_merges_small_files_once(spark, tmp_path):
     assert compact(spark, t).count() == 0 and files() == kept and len(kept) == 5
 
 
+def test_a_task_merges_one_file(spark, tmp_path):
+    t = L.Target(unique_table_name("tasks"), str(tmp_path / "table"), ("m",))
+    rows = spark.range(400).select("id", (F.col("id") % 20).cast("string").alias("m"))
+    L.create_table(spark, t, rows.schema)
+    rows.repartition(3).write.insertInto(t.name)
+    assert compact(spark, t).count() == 20
+    # a file's name begins with the number of the task that wrote it
+    tasks = [f.split("-")[1] for _, _, names in os.walk(t.location) for f in names if f.startswith("part-")]
+    assert len(tasks) == len(set(tasks)) == 20
+
+
 DDL = "CREATE EXTERNAL TABLE `{}`(\n  `Id` bigint,\n  `price` DECIMAL(12,2),\n  `tags` map<string,array<int>>)\nPARTITIONED BY (\n  `day` string)\nROW FORMAT SERDE 'parquet'\nLOCATION\n  'x'"
 
 
